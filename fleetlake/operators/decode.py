@@ -104,3 +104,82 @@ def feed_records(envelopes: DataFrame, feed: Feed, distinct_ids: bool = True) ->
     return first_copy_per_id(decoded, ["id"], ["log_time", "partition_id", "log_offset"], rest).select(
         *feed.columns
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same decoding written for DuckDB over a ``feed_log`` view, used by tests
+# as an independent statement of what decoding returns.  Times come out as
+# naive UTC timestamps.
+
+_SQL_NUMBER_TYPES = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')"
+_SQL_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+
+
+def sql_field(name: str, kind: str) -> str:
+    p = f"'$.\"{name}\"'"
+    if kind == "string":
+        return f"CASE WHEN json_type(_t, {p}) = 'VARCHAR' THEN json_extract_string(_t, {p}) END"
+    if kind == "number":
+        return f"CASE WHEN json_type(_t, {p}) IN {_SQL_NUMBER_TYPES} THEN CAST(json_extract(_t, {p}) AS DOUBLE) END"
+    if kind == "integer":
+        return f"CASE WHEN json_type(_t, {p}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(_t, {p}) AS INTEGER) END"
+    if kind == "timestamp":
+        s = f"(CASE WHEN json_type(_t, {p}) = 'VARCHAR' THEN json_extract_string(_t, {p}) END)"
+        zoned = f"(CASE WHEN regexp_matches({s}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {s} ELSE {s} || 'Z' END)"
+        return (f"CASE WHEN regexp_full_match({s}, '{_SQL_ISO}') "
+                f"THEN (TRY_CAST({zoned} AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END")
+    if kind == "location":
+        e0, e1 = f"'$.\"{name}\"[0]'", f"'$.\"{name}\"[1]'"
+        return (f"CASE WHEN json_type(_t, {p}) = 'ARRAY' AND json_array_length(_t, {p}) = 2 "
+                f"AND json_type(_t, {e0}) IN {_SQL_NUMBER_TYPES} AND json_type(_t, {e1}) IN {_SQL_NUMBER_TYPES} "
+                f"THEN {{'latitude': CAST(json_extract(_t, {e0}) AS DOUBLE), "
+                f"'longitude': CAST(json_extract(_t, {e1}) AS DOUBLE)}} END")
+    raise ValueError(kind)
+
+
+# Each message with its text (_t) when the payload is one JSON object.
+PARSED_LOG_SQL = """
+SELECT topic, partition_id, log_offset, msg_key, msg_value, (log_time AT TIME ZONE 'UTC') AS log_time,
+       CASE WHEN json_valid(decode(msg_value)) AND json_type(decode(msg_value)) = 'OBJECT'
+            THEN decode(msg_value) END AS _t
+FROM feed_log
+"""
+
+
+def _decoded_sql(feed: Feed, where: str) -> str:
+    cols = ",\n       ".join(f"{sql_field(n, k)} AS \"{n}\"" for n, k in feed.fields)
+    return (f"SELECT topic, partition_id, log_offset, log_time,\n       {cols}\n"
+            f"FROM ({PARSED_LOG_SQL}) {where}")
+
+
+def feed_records_sql(feed: Feed) -> str:
+    """DuckDB: every message of a feed decoded (log position columns first)."""
+    return _decoded_sql(feed, f"WHERE topic = '{feed.topic}'")
+
+
+def distinct_records_sql(feed: Feed) -> str:
+    """DuckDB: one record per non-null id of a feed, the earliest copy in log order."""
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id "
+            f"ORDER BY log_time, partition_id, log_offset) AS _rn FROM ({feed_records_sql(feed)}) WHERE id IS NOT NULL) "
+            f"WHERE _rn = 1")
+
+
+COMMON_RECORDS_SQL = _decoded_sql(COMMON, "")
+
+DECODE_JSON_SQL = f"""
+WITH d AS ({PARSED_LOG_SQL})
+SELECT topic, partition_id, log_offset,
+       {sql_field('id', 'string')} AS id,
+       {sql_field('deviceId', 'string')} AS "deviceId",
+       {sql_field('timestamp', 'timestamp')} AS "timestamp",
+       (octet_length(msg_value) > 0 AND _t IS NULL) IS TRUE AS corrupt,
+       CASE WHEN octet_length(msg_value) > 0 AND _t IS NULL THEN decode(msg_value) END AS corrupt_text
+FROM d
+"""
+
+LOCATION_PARSE_SQL = f"""
+WITH d AS ({PARSED_LOG_SQL})
+SELECT partition_id, log_offset, loc.latitude AS latitude, loc.longitude AS longitude
+FROM (SELECT partition_id, log_offset, {sql_field('location', 'location')} AS loc
+      FROM d WHERE topic = 'vehicle_data' AND _t IS NOT NULL)
+"""

@@ -188,3 +188,74 @@ def feed_reconcile(steps: DataFrame, plans: DataFrame, vehicle: DataFrame) -> Da
         F.count_if(F.col("matched")).alias("matched"),
         F.count_if(F.col("matched") & ~F.col("same_place")).alias("mismatched"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RECKONED_SQL = """
+WITH s AS (
+  SELECT trip_id, seq, arg_min(gap_s, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS gap_s,
+         arg_min(dlat_e6, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS dlat_e6,
+         arg_min(dlon_e6, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS dlon_e6
+  FROM track_steps WHERE trip_id IN (SELECT trip_id FROM trip_plans) GROUP BY trip_id, seq
+), c AS (
+  SELECT trip_id, seq,
+         CAST(sum(coalesce(gap_s, 0)) OVER w AS BIGINT) AS elapsed_s,
+         CAST(sum(dlat_e6) OVER w AS BIGINT) AS dlat, CAST(sum(dlon_e6) OVER w AS BIGINT) AS dlon
+  FROM s WINDOW w AS (PARTITION BY trip_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT c.trip_id, p.device_id, c.seq, c.elapsed_s,
+       ((p.depart_at AT TIME ZONE 'UTC') + to_seconds(c.elapsed_s)) AS event_time,
+       p.origin_lat_e6 + c.dlat AS lat_e6, p.origin_lon_e6 + c.dlon AS lon_e6,
+       p.origin_lat_e6, p.origin_lon_e6, p.dest_lat_e6, p.dest_lon_e6,
+       coalesce(p.dest_lat_e6 IS NOT NULL AND p.dest_lon_e6 IS NOT NULL
+         AND (p.origin_lat_e6 + c.dlat - p.dest_lat_e6) * sign(p.dest_lat_e6 - p.origin_lat_e6) >= 0
+         AND (p.origin_lon_e6 + c.dlon - p.dest_lon_e6) * sign(p.dest_lon_e6 - p.origin_lon_e6) >= 0, false) AS arrived
+FROM c JOIN trip_plans p USING (trip_id)
+"""
+
+TRIP_RUNNING_CLOCK_SQL = f"SELECT trip_id, seq, elapsed_s, event_time FROM ({_RECKONED_SQL})"
+TRIP_DEAD_RECKON_SQL = f"SELECT trip_id, seq, lat_e6, lon_e6 FROM ({_RECKONED_SQL})"
+TRIP_ARRIVAL_FLAG_SQL = f"SELECT trip_id, seq, arrived FROM ({_RECKONED_SQL})"
+
+_KEPT_SQL = f"""
+SELECT * FROM (SELECT *, min(CASE WHEN arrived THEN seq END) OVER (PARTITION BY trip_id) AS first_arrival
+               FROM ({_RECKONED_SQL}))
+WHERE first_arrival IS NULL OR seq < first_arrival
+"""
+
+TRIP_UNTIL_ARRIVAL_SQL = f"SELECT trip_id, seq FROM ({_KEPT_SQL})"
+TRIP_REBUILD_SQL = f"""
+SELECT trip_id, device_id, seq, event_time, lat_e6 / 1e6 AS latitude, lon_e6 / 1e6 AS longitude FROM ({_KEPT_SQL})
+"""
+
+ROUTE_INTERPOLATE_SQL = """
+SELECT trip_id, CAST(i AS INTEGER) AS step,
+       (origin_lat_e6 + i * (dest_lat_e6 - origin_lat_e6) / planned_steps) / 1e6 AS latitude,
+       (origin_lon_e6 + i * (dest_lon_e6 - origin_lon_e6) / planned_steps) / 1e6 AS longitude
+FROM trip_plans, range(1, planned_steps + 1) AS r(i)
+WHERE dest_lat_e6 IS NOT NULL AND dest_lon_e6 IS NOT NULL AND planned_steps >= 1
+"""
+
+TRIP_SUMMARY_SQL = f"""
+WITH r AS ({_RECKONED_SQL}),
+t AS (SELECT trip_id, count(*) AS steps_received, max(seq) AS last_seq,
+             min(CASE WHEN arrived THEN seq END) AS arrival_seq,
+             arg_max(event_time, seq) AS end_time, arg_max(elapsed_s, seq) AS duration_s
+      FROM r GROUP BY trip_id)
+SELECT p.trip_id, p.device_id, coalesce(t.steps_received, 0) AS steps_received, t.last_seq,
+       t.last_seq - t.steps_received AS missing_steps, t.arrival_seq, t.end_time, t.duration_s
+FROM trip_plans p LEFT JOIN t USING (trip_id)
+"""
+
+TRIP_DISTANCE_SQL = f"""
+WITH r AS ({_RECKONED_SQL}),
+l AS (SELECT trip_id,
+             coalesce(lag(lat_e6) OVER w, origin_lat_e6) / 1e6 AS lat1, coalesce(lag(lon_e6) OVER w, origin_lon_e6) / 1e6 AS lon1,
+             lat_e6 / 1e6 AS lat2, lon_e6 / 1e6 AS lon2
+      FROM r WINDOW w AS (PARTITION BY trip_id ORDER BY seq))
+SELECT trip_id, count(*) AS steps,
+       sum(2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(lat2 - lat1) / 2), 2)
+           + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2))))) AS distance_km
+FROM l GROUP BY trip_id
+"""

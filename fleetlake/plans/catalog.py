@@ -43,7 +43,7 @@ def crawl(spark: SparkSession, lake: Lake, database: str) -> DataFrame:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{uri}'")
         spark.sql(f"REFRESH TABLE {table}")
-        for i, col in enumerate(spark.catalog.listColumns(name, database), start=1):
+        for i, col in enumerate(spark.catalog.listColumns(f"{database}.{name}"), start=1):
             rows.append((name, col.name, col.dataType, i))
     schema = T.StructType(
         [

@@ -136,3 +136,97 @@ def location_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed coordinates of every decodable vehicle record."""
     use_utc(spark)
     return decode.parse_locations(table_log(sf_dir).batch(spark, [feeds.VEHICLE.topic]))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB over feed_log)
+
+def _landed_sql(feed: Feed) -> str:
+    cols = ", ".join(f'"{c}"' for c in feed.columns)
+    return f"SELECT {cols} FROM ({decode.feed_records_sql(feed)})"
+
+
+VEHICLE_LANDED_SQL = _landed_sql(feeds.VEHICLE)
+GPS_LANDED_SQL = _landed_sql(feeds.GPS)
+TRAFFIC_LANDED_SQL = _landed_sql(feeds.TRAFFIC)
+WEATHER_LANDED_SQL = _landed_sql(feeds.WEATHER)
+EMERGENCY_LANDED_SQL = _landed_sql(feeds.EMERGENCY)
+
+INGEST_ALL_FEEDS_SQL = f"""
+WITH d AS ({decode.PARSED_LOG_SQL}),
+     t(feed) AS (VALUES ('vehicle_data'), ('gps_data'), ('traffic_data'), ('weather_data'), ('emergency_data'))
+SELECT t.feed, count(d.topic) AS rows_landed, count_if(d.topic IS NOT NULL AND d._t IS NULL) AS null_records
+FROM t LEFT JOIN d ON d.topic = t.feed
+GROUP BY t.feed
+"""
+
+VEHICLE_SUMMARY_REFERENCE_SQL = f"""
+SELECT "deviceId", count(DISTINCT id) AS readings, min("timestamp") AS first_seen,
+       max("timestamp") AS last_seen, max(speed) AS top_speed
+FROM ({VEHICLE_LANDED_SQL})
+WHERE id IS NOT NULL AND "deviceId" IS NOT NULL
+GROUP BY "deviceId"
+"""
+
+SPEED_BY_WEATHER_REFERENCE_SQL = f"""
+WITH v AS ({decode.distinct_records_sql(feeds.VEHICLE)}),
+     w AS ({decode.distinct_records_sql(feeds.WEATHER)})
+SELECT w."weatherCondition", count(*) AS readings, avg(v.speed) AS avg_speed, max(v.speed) AS max_speed
+FROM v JOIN w ON v."deviceId" = w."deviceId" AND v."timestamp" = w."timestamp"
+WHERE w."weatherCondition" IS NOT NULL
+GROUP BY w."weatherCondition"
+"""
+
+ACTIVE_INCIDENTS_REFERENCE_SQL = f"""
+WITH e AS ({decode.distinct_records_sql(feeds.EMERGENCY)}),
+r AS (SELECT * FROM e WHERE "incidentId" IS NOT NULL AND "timestamp" IS NOT NULL AND "incidentType" <> 'None'),
+c AS (SELECT *, row_number() OVER (PARTITION BY "incidentId" ORDER BY "timestamp" DESC,
+                 CASE WHEN "incidentStatus" = 'Resolved' THEN 0 ELSE 1 END, id) AS rn FROM r)
+SELECT "incidentType", severity, count(*) AS active_incidents
+FROM c WHERE rn = 1 AND "incidentStatus" = 'Active'
+GROUP BY "incidentType", severity
+"""
+
+LATEST_POSITION_REFERENCE_SQL = f"""
+WITH v AS (SELECT * FROM ({VEHICLE_LANDED_SQL})
+           WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL AND location IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY "deviceId" ORDER BY "timestamp" DESC, id ASC NULLS LAST) AS rn FROM v)
+SELECT "deviceId", "timestamp" AS latest_time, location.latitude AS latitude, location.longitude AS longitude
+FROM r WHERE rn = 1
+"""
+
+WEATHER_DAILY_REFERENCE_SQL = f"""
+WITH w AS ({decode.distinct_records_sql(feeds.WEATHER)})
+SELECT CAST("timestamp" AS DATE) AS day, "weatherCondition", count(*) AS readings,
+       avg(temperature) AS avg_temperature, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, sum(precipitation) AS total_precipitation
+FROM w WHERE "timestamp" IS NOT NULL AND "weatherCondition" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CATALOG_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+  ('vehicle_data', 'id', 'string', 1), ('vehicle_data', 'deviceId', 'string', 2),
+  ('vehicle_data', 'timestamp', 'timestamp', 3),
+  ('vehicle_data', 'location', 'struct<latitude:double,longitude:double>', 4),
+  ('vehicle_data', 'speed', 'double', 5), ('vehicle_data', 'direction', 'string', 6),
+  ('vehicle_data', 'make', 'string', 7), ('vehicle_data', 'model', 'string', 8),
+  ('vehicle_data', 'year', 'int', 9), ('vehicle_data', 'fuelType', 'string', 10),
+  ('gps_data', 'id', 'string', 1), ('gps_data', 'deviceId', 'string', 2), ('gps_data', 'timestamp', 'timestamp', 3),
+  ('gps_data', 'speed', 'double', 4), ('gps_data', 'direction', 'string', 5), ('gps_data', 'vehicleType', 'string', 6),
+  ('traffic_data', 'id', 'string', 1), ('traffic_data', 'deviceId', 'string', 2),
+  ('traffic_data', 'timestamp', 'timestamp', 3), ('traffic_data', 'cameraId', 'string', 4),
+  ('traffic_data', 'location', 'struct<latitude:double,longitude:double>', 5), ('traffic_data', 'snapshot', 'string', 6),
+  ('weather_data', 'id', 'string', 1), ('weather_data', 'deviceId', 'string', 2),
+  ('weather_data', 'timestamp', 'timestamp', 3),
+  ('weather_data', 'location', 'struct<latitude:double,longitude:double>', 4),
+  ('weather_data', 'temperature', 'double', 5), ('weather_data', 'humidity', 'double', 6),
+  ('weather_data', 'weatherCondition', 'string', 7), ('weather_data', 'precipitation', 'double', 8),
+  ('weather_data', 'windSpeed', 'double', 9), ('weather_data', 'airQualityIndex', 'double', 10),
+  ('emergency_data', 'id', 'string', 1), ('emergency_data', 'deviceId', 'string', 2),
+  ('emergency_data', 'incidentId', 'string', 3), ('emergency_data', 'incidentType', 'string', 4),
+  ('emergency_data', 'timestamp', 'timestamp', 5),
+  ('emergency_data', 'location', 'struct<latitude:double,longitude:double>', 6),
+  ('emergency_data', 'incidentStatus', 'string', 7), ('emergency_data', 'severity', 'string', 8),
+  ('emergency_data', 'description', 'string', 9)
+) AS t(table_name, column_name, data_type, ordinal)
+"""
