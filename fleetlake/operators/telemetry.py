@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from fleetlake import feeds
 from fleetlake.functions import geo, sequence
-from fleetlake.operators.decode import decode_feed, feed_records, first_copy_per_id
+from fleetlake.operators.decode import (
+    COMMON_RECORDS_SQL,
+    decode_feed,
+    distinct_records_sql,
+    feed_records,
+    first_copy_per_id,
+)
 
 TICK = ["deviceId", "timestamp"]
 
@@ -232,3 +238,177 @@ def incident_nearby_vehicles(envelopes: DataFrame, radius_km: float = 1.0, windo
     return reports.select("id", "incidentId").join(counts, "id", "left").select(
         "id", "incidentId", F.coalesce(F.col("nearby_vehicles"), F.lit(0)).cast("long").alias("nearby_vehicles")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_V = distinct_records_sql(feeds.VEHICLE)
+_G = distinct_records_sql(feeds.GPS)
+_T = distinct_records_sql(feeds.TRAFFIC)
+_W = distinct_records_sql(feeds.WEATHER)
+_E = distinct_records_sql(feeds.EMERGENCY)
+
+
+def _tick_sql(src: str, cols: str) -> str:
+    return (f"SELECT \"deviceId\", \"timestamp\", arg_min(({cols}), id) AS r FROM ({src}) "
+            f"WHERE \"deviceId\" IS NOT NULL AND \"timestamp\" IS NOT NULL GROUP BY 1, 2")
+
+
+READINGS_JOIN_SQL = f"""
+WITH v AS ({_tick_sql(_V, "id, location, speed")}),
+     g AS ({_tick_sql(_G, "speed,")}),
+     c AS ({_tick_sql(_T, '"cameraId",')}),
+     w AS ({_tick_sql(_W, 'temperature, humidity, "weatherCondition"')}),
+     e AS ({_tick_sql(_E, '"incidentType", "incidentStatus"')})
+SELECT v."deviceId", v."timestamp", v.r[1] AS vehicle_id, v.r[2].latitude AS latitude, v.r[2].longitude AS longitude,
+       v.r[3] AS speed, g.r[1] AS gps_speed, c.r[1] AS "cameraId", w.r[1] AS temperature, w.r[2] AS humidity,
+       w.r[3] AS "weatherCondition", e.r[1] AS "incidentType", e.r[2] AS "incidentStatus"
+FROM v LEFT JOIN g USING ("deviceId", "timestamp") LEFT JOIN c USING ("deviceId", "timestamp")
+       LEFT JOIN w USING ("deviceId", "timestamp") LEFT JOIN e USING ("deviceId", "timestamp")
+"""
+
+_FIRST_COPIES_SQL = f"""
+SELECT topic, id, arg_min("deviceId", (log_time, partition_id, log_offset)) AS "deviceId",
+       arg_min("timestamp", (log_time, partition_id, log_offset)) AS "timestamp", count(*) AS copies
+FROM ({COMMON_RECORDS_SQL}) WHERE id IS NOT NULL GROUP BY topic, id
+"""
+
+STREAM_DEDUP_BY_ID_SQL = _FIRST_COPIES_SQL
+
+TICK_COMPLETENESS_SQL = f"""
+WITH r AS (SELECT * FROM ({_FIRST_COPIES_SQL}) WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+t AS (SELECT "deviceId", "timestamp", count(DISTINCT topic) AS n,
+             bool_or(topic = 'vehicle_data') AS v, bool_or(topic = 'gps_data') AS g,
+             bool_or(topic = 'traffic_data') AS c, bool_or(topic = 'weather_data') AS w,
+             bool_or(topic = 'emergency_data') AS e
+      FROM r GROUP BY 1, 2),
+d AS (SELECT "deviceId", count(*) AS ticks, count_if(n = 5) AS complete_ticks,
+             count_if(NOT e) AS me, count_if(NOT g) AS mg, count_if(NOT c) AS mt, count_if(NOT v) AS mv,
+             count_if(NOT w) AS mw
+      FROM t GROUP BY 1)
+SELECT "deviceId", ticks, complete_ticks, ticks - complete_ticks AS incomplete_ticks,
+       CASE WHEN ticks > complete_ticks THEN
+         (list_sort([(-me, 'emergency_data'), (-mg, 'gps_data'), (-mt, 'traffic_data'),
+                     (-mv, 'vehicle_data'), (-mw, 'weather_data')])[1])[2] END AS most_missing
+FROM d
+"""
+
+CAMERA_ACTIVITY_SQL = f"""
+SELECT "cameraId", date_trunc('hour', "timestamp") AS hour_start, count(*) AS readings,
+       count(DISTINCT "deviceId") AS devices
+FROM ({_T}) WHERE "cameraId" IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2
+"""
+
+_CELL = "CAST(floor(round({c} * 1e6) / 100000) AS BIGINT)"
+
+GEO_GRID_DENSITY_SQL = f"""
+SELECT {_CELL.format(c='location.latitude')} AS cell_lat, {_CELL.format(c='location.longitude')} AS cell_lon,
+       CAST("timestamp" AS DATE) AS day, count(*) AS readings, count(DISTINCT "deviceId") AS devices
+FROM ({_V}) WHERE "timestamp" IS NOT NULL AND location IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+AIR_QUALITY_HOTSPOTS_SQL = f"""
+WITH c AS (
+  SELECT {_CELL.format(c='location.latitude')} AS cell_lat, {_CELL.format(c='location.longitude')} AS cell_lon,
+         count(*) AS readings, avg("airQualityIndex") AS avg_aqi, max("airQualityIndex") AS max_aqi
+  FROM ({_W}) WHERE location IS NOT NULL AND "airQualityIndex" IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT CAST(row_number() OVER (ORDER BY avg_aqi DESC, cell_lat, cell_lon) AS INTEGER) AS rank,
+       cell_lat, cell_lon, readings, avg_aqi, max_aqi
+FROM c ORDER BY rank LIMIT 20
+"""
+
+FLEET_MIX_SUMMARY_SQL = f"""
+SELECT make, model, "fuelType", count(DISTINCT "deviceId") AS devices, count(*) AS readings
+FROM ({_V}) WHERE "deviceId" IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL AND "fuelType" IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+STOP_DETECTION_SQL = f"""
+WITH v AS (SELECT "deviceId", "timestamp", id, speed < 5 AS slow FROM ({_V})
+           WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL AND speed IS NOT NULL),
+g AS (SELECT *, row_number() OVER (PARTITION BY "deviceId" ORDER BY "timestamp", id)
+              - row_number() OVER (PARTITION BY "deviceId", slow ORDER BY "timestamp", id) AS island FROM v)
+SELECT "deviceId", min("timestamp") AS stop_start, max("timestamp") AS stop_end, count(*) AS readings
+FROM g WHERE slow GROUP BY "deviceId", island HAVING count(*) >= 2
+"""
+
+DEVICE_SESSIONS_SQL = f"""
+WITH v AS (SELECT "deviceId", "timestamp" FROM ({_V}) WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL),
+s AS (SELECT *, CASE WHEN lag("timestamp") OVER w IS NULL
+                       OR "timestamp" - lag("timestamp") OVER w > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS brk
+      FROM v WINDOW w AS (PARTITION BY "deviceId" ORDER BY "timestamp")),
+n AS (SELECT *, sum(brk) OVER (PARTITION BY "deviceId" ORDER BY "timestamp", brk DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM s)
+SELECT "deviceId", min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS readings
+FROM n GROUP BY "deviceId", sid
+"""
+
+SPEED_CONSISTENCY_CHECK_SQL = f"""
+WITH v AS ({_tick_sql(_V, "speed,")}), g AS ({_tick_sql(_G, "speed,")})
+SELECT "deviceId", "timestamp", v.r[1] AS vehicle_speed, g.r[1] AS gps_speed, abs(v.r[1] - g.r[1]) AS abs_diff
+FROM v JOIN g USING ("deviceId", "timestamp") WHERE v.r[1] IS NOT NULL AND g.r[1] IS NOT NULL
+"""
+
+INCIDENT_NEARBY_VEHICLES_SQL = f"""
+WITH r AS (SELECT id, "incidentId", "deviceId", "timestamp", location FROM ({_E})
+           WHERE "incidentStatus" = 'Active' AND "incidentType" <> 'None' AND "deviceId" IS NOT NULL
+             AND "timestamp" IS NOT NULL AND location IS NOT NULL),
+s AS (SELECT "deviceId", "timestamp", location FROM ({_V})
+      WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL AND location IS NOT NULL),
+n AS (SELECT r.id, count(DISTINCT s."deviceId") AS k FROM r JOIN s
+        ON abs(epoch_us(s."timestamp") - epoch_us(r."timestamp")) <= 600000000 AND s."deviceId" <> r."deviceId"
+      WHERE 2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(s.location.latitude - r.location.latitude) / 2), 2)
+            + cos(radians(r.location.latitude)) * cos(radians(s.location.latitude))
+            * pow(sin(radians(s.location.longitude - r.location.longitude) / 2), 2)))) <= 1.0
+      GROUP BY r.id)
+SELECT r.id, r."incidentId", coalesce(n.k, 0) AS nearby_vehicles FROM r LEFT JOIN n USING (id)
+"""
+
+_WIN_V = f"""SELECT * FROM ({_V}) WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL"""
+
+DEVICE_WINDOW_STATS_SQL = f"""
+SELECT "deviceId", time_bucket(INTERVAL 5 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS readings, avg(speed) AS avg_speed, max(speed) AS max_speed
+FROM ({_WIN_V}) GROUP BY 1, 2, 3
+"""
+
+WEATHER_WINDOW_STATS_SQL = f"""
+WITH w AS (SELECT * FROM ({_W}) WHERE "timestamp" IS NOT NULL AND "weatherCondition" IS NOT NULL),
+x AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, "timestamp") - INTERVAL 5 MINUTE * k AS window_start
+      FROM w, range(0, 3) AS t(k))
+SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, "weatherCondition", count(*) AS readings,
+       avg(temperature) AS avg_temperature, max(precipitation) AS max_precipitation,
+       avg("airQualityIndex") AS avg_air_quality
+FROM x GROUP BY 1, 2, 3
+"""
+
+INCIDENT_WINDOW_COUNTS_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS window_start, "incidentType", count(*) AS reports,
+       count(DISTINCT "incidentId") AS incidents
+FROM ({_E}) WHERE "timestamp" IS NOT NULL AND "incidentStatus" = 'Active' AND "incidentType" IS NOT NULL
+  AND "incidentType" <> 'None'
+GROUP BY 1, 2
+"""
+
+INCIDENT_CURRENT_STATUS_SQL = f"""
+WITH r AS (SELECT * FROM ({_E}) WHERE "incidentId" IS NOT NULL AND "timestamp" IS NOT NULL AND "incidentType" <> 'None'),
+o AS (SELECT *, row_number() OVER (PARTITION BY "incidentId" ORDER BY "timestamp" DESC,
+                CASE WHEN "incidentStatus" = 'Resolved' THEN 0 ELSE 1 END, id) AS rn,
+             min("timestamp") OVER (PARTITION BY "incidentId") AS first_reported,
+             max("timestamp") OVER (PARTITION BY "incidentId") AS last_update,
+             count(*) OVER (PARTITION BY "incidentId") AS reports
+      FROM r)
+SELECT "incidentId", "incidentType", severity, "incidentStatus" AS status, first_reported, last_update, reports
+FROM o WHERE rn = 1
+"""
+
+DEVICE_STATE_UPSERT_SQL = f"""
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY "deviceId" ORDER BY "timestamp" DESC, id) AS rn,
+                  count(*) OVER (PARTITION BY "deviceId") AS readings
+           FROM ({_WIN_V}))
+SELECT "deviceId", "timestamp" AS last_time, location.latitude AS latitude, location.longitude AS longitude,
+       speed, make, model, readings
+FROM o WHERE rn = 1
+"""
+
