@@ -106,3 +106,45 @@ def lookup(questions: DataFrame, corpus: DataFrame, max_chars: int = 100, ranked
         "question_id", "doc_id",
         F.coalesce(F.substring(nfc(F.col("body")), 1, max_chars), F.lit("")).alias("snippet"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DOC_TERMS_SQL = r"""
+SELECT doc_id, regexp_extract_all(lower(nfc_normalize(coalesce(title, '') || ' ' || coalesce(body, ''))),
+                                  '[\p{L}\p{N}]+') AS terms
+FROM corpus_docs
+"""
+
+CORPUS_INDEX_SQL = f"""
+SELECT term, doc_id, CAST(count(*) AS INTEGER) AS tf
+FROM (SELECT doc_id, unnest(terms) AS term FROM ({_DOC_TERMS_SQL})) GROUP BY term, doc_id
+"""
+
+CORPUS_TERM_STATS_SQL = f"""
+WITH p AS ({CORPUS_INDEX_SQL}), n AS (SELECT count(*) AS n FROM corpus_docs)
+SELECT term, count(*) AS df, sum(tf) AS cf, ln(1 + (n.n - count(*) + 0.5) / (count(*) + 0.5)) AS idf
+FROM p, n GROUP BY term, n.n
+"""
+
+SEARCH_TOP_K_SQL = rf"""
+WITH d AS ({_DOC_TERMS_SQL}),
+dl AS (SELECT doc_id, len(terms) AS dl FROM d),
+st AS (SELECT count(*) AS n, avg(dl) AS avgdl FROM dl),
+p AS ({CORPUS_INDEX_SQL}),
+df AS (SELECT term, count(*) AS df FROM p GROUP BY term),
+q AS (SELECT DISTINCT question_id, unnest(regexp_extract_all(lower(nfc_normalize(query)), '[\p{{L}}\p{{N}}]+')) AS term
+      FROM research_questions WHERE query IS NOT NULL),
+s AS (SELECT q.question_id, p.doc_id,
+             sum(CAST(round(ln(1 + (st.n - df.df + 0.5) / (df.df + 0.5)) * p.tf * 2.2
+                 / (p.tf + 1.2 * (0.25 + 0.75 * dl.dl / st.avgdl)), 6) AS DECIMAL(24, 6))) AS score
+      FROM q JOIN p USING (term) JOIN df USING (term) JOIN dl USING (doc_id), st
+      GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, doc_id) AS rank FROM s WHERE score > 0)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, doc_id, CAST(score AS DOUBLE) AS score FROM r WHERE rank <= 5
+"""
+
+LOOKUP_SNIPPET_SQL = f"""
+SELECT r.question_id, r.doc_id, coalesce(substring(nfc_normalize(c.body), 1, 100), '') AS snippet
+FROM ({SEARCH_TOP_K_SQL}) r JOIN corpus_docs c USING (doc_id) WHERE r.rank = 1
+"""

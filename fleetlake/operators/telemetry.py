@@ -268,8 +268,8 @@ FROM v LEFT JOIN g USING ("deviceId", "timestamp") LEFT JOIN c USING ("deviceId"
 """
 
 _FIRST_COPIES_SQL = f"""
-SELECT topic, id, arg_min("deviceId", (log_time, partition_id, log_offset)) AS "deviceId",
-       arg_min("timestamp", (log_time, partition_id, log_offset)) AS "timestamp", count(*) AS copies
+SELECT topic, id, arg_min_null("deviceId", (log_time, partition_id, log_offset)) AS "deviceId",
+       arg_min_null("timestamp", (log_time, partition_id, log_offset)) AS "timestamp", count(*) AS copies
 FROM ({COMMON_RECORDS_SQL}) WHERE id IS NOT NULL GROUP BY topic, id
 """
 

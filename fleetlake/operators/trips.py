@@ -194,9 +194,9 @@ def feed_reconcile(steps: DataFrame, plans: DataFrame, vehicle: DataFrame) -> Da
 
 _RECKONED_SQL = """
 WITH s AS (
-  SELECT trip_id, seq, arg_min(gap_s, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS gap_s,
-         arg_min(dlat_e6, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS dlat_e6,
-         arg_min(dlon_e6, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS dlon_e6
+  SELECT trip_id, seq, arg_min_null(gap_s, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS gap_s,
+         arg_min_null(dlat_e6, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS dlat_e6,
+         arg_min_null(dlon_e6, (uploaded_at, gap_s, dlat_e6, dlon_e6)) AS dlon_e6
   FROM track_steps WHERE trip_id IN (SELECT trip_id FROM trip_plans) GROUP BY trip_id, seq
 ), c AS (
   SELECT trip_id, seq,
