@@ -113,7 +113,14 @@ def ingest_all(
     wait: bool = True,
 ) -> list[StreamingQuery]:
     """Run the feed ingestions concurrently in one session, one query per feed."""
-    queries = [ingest(spark, log, lake, feed, trigger) for feed in feeds]
+    queries: list[StreamingQuery] = []
+    try:
+        for feed in feeds:
+            queries.append(ingest(spark, log, lake, feed, trigger))
+    except BaseException:
+        for q in queries:
+            q.stop()
+        raise
     if wait:
         await_all(queries)
     return queries
