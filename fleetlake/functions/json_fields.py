@@ -33,7 +33,11 @@ def parse_object(text: Column) -> Column:
     Malformed or truncated text, scalars, ``null`` and arrays all give NULL.
     """
     parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
+    # spark_partition_id() is non-deterministic, which stops Catalyst from pushing
+    # filters on decoded fields below this projection; otherwise every pushed
+    # predicate would re-parse the payload once per reference.
+    barrier = F.spark_partition_id() >= 0
+    return F.when(text.rlike(r"^\s*\{") & parsed.isNotNull() & barrier, parsed)
 
 
 def _field(obj: Column, name: str) -> Column:

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import shared_root
+
 
 def nearest_rank(
     df: DataFrame, group: list[str], value: str, quantiles: dict[str, float], coarse: int = 1_000_000
@@ -31,6 +33,9 @@ def nearest_rank(
     """
     vals = df.select(*group, F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
     vals = vals.withColumn("_b", F.floor(F.col("_v") / F.lit(coarse)).cast("long"))
+    # both passes read the values: cut the lineage once, in the shared checkpoint folder
+    shared_root(vals.sparkSession)
+    vals = vals.checkpoint(eager=True)
     hist = vals.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
     wcum = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_cum", F.sum("_c").over(wcum)).withColumn(
