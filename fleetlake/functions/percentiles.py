@@ -49,8 +49,9 @@ def nearest_rank(
     targets = targets.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))).select(
         *group, "_b", "_qname", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_r"), "_n"
     )
-    # pass 2: exact values inside the target buckets only (targets is tiny: groups x quantiles)
-    exact = vals.join(F.broadcast(targets.select(*group, "_b").distinct()), [*group, "_b"], "left_semi")
+    # pass 2: exact values inside the target buckets only (one bucket per group and quantile;
+    # AQE broadcasts it when its measured size is small)
+    exact = vals.join(targets.select(*group, "_b").distinct(), [*group, "_b"], "left_semi")
     counts = exact.groupBy(*group, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
     w2 = Window.partitionBy(*group, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumn("_cum", F.sum("_c").over(w2))

@@ -17,7 +17,7 @@ from fleetlake.functions.sequence import chunk_of
 from fleetlake.operators import approx, encode, search, telemetry
 from fleetlake.plans import warehouse
 from fleetlake.plans.feed_jobs import land_feeds
-from fleetlake.session import run_folder, use_utc
+from fleetlake.session import run_folder, use_rocksdb_state, use_utc
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.topic_log import FileLog, table_log
 from fleetlake.streaming import ingest as ing
@@ -29,6 +29,7 @@ BOUNDED = ing.BOUNDED
 def _run_upsert(spark: SparkSession, sf_dir: str, build, key: list[str], purpose: str,
                 topics: list[str] | None = None) -> DataFrame:
     use_utc(spark)
+    use_rocksdb_state(spark)
     folder = run_folder(spark, purpose)
     updates = build(table_log(sf_dir).stream(spark, topics))
     q = stateful.upsert_stream(updates, f"{folder}/table", f"{folder}/checkpoint", BOUNDED, name=purpose)

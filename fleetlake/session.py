@@ -42,3 +42,20 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/fleetlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) rather than on the JVM heap.
+
+    De-duplication and "count every late record" aggregations keep state per key
+    forever, so it must not have to fit in executor memory.  Only set when the
+    session has no provider configured; it must be chosen before a query's
+    first run, since it is recorded in the checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
