@@ -54,6 +54,11 @@ def decode_stream(envelopes: DataFrame, feed: Feed, watermark: str | None = WATE
     return records
 
 
+def read_feed(spark: SparkSession, log, feed: Feed, watermark: str | None = WATERMARK_DELAY) -> DataFrame:
+    """A feed's decoded record stream, aliased by its topic so joins can qualify columns."""
+    return decode_stream(log.stream(spark, [feed.topic]), feed, watermark).alias(feed.topic)
+
+
 def land(
     records: DataFrame,
     path: str,
@@ -85,7 +90,7 @@ def land(
 
 def ingest(spark: SparkSession, log, lake: Lake, feed: Feed, trigger: dict | None = None) -> StreamingQuery:
     """Start landing one feed from the log (earliest offset on a first run)."""
-    records = decode_stream(log.stream(spark, [feed.topic]), feed)
+    records = read_feed(spark, log, feed)
     return land(records, lake.data(feed.topic), lake.checkpoint(feed.topic), trigger,
                 query_name=f"ingest_{feed.topic}")
 
