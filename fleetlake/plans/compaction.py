@@ -1,0 +1,91 @@
+"""Compaction of landed feed folders: fewer, larger files, same rows, appends continue.
+
+A feed folder written by the streaming file sink lists its files in the sink's
+own log, one entry per micro-batch id, and readers trust that log.  So the
+compacted copy is itself written by a file-sink query whose log ends at the
+same batch id as the ingestion's: a bounded stream over ``last_batch_id + 1``
+one-row marker files runs one micro-batch per marker, and the batch that reads
+marker 0 joins it to the folder's current rows (one marker row against all
+rows, so no pairs are formed) and writes them in ``target_files`` files; the
+other batches commit empty entries.  After the row count and an
+order-independent fingerprint match, the copy is swapped in by renaming
+folders, and the ingestion's checkpoint keeps appending with the next batch
+id.  Readers of the folder, batch or stream, see every row once.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlake.feeds import Feed
+from fleetlake.streaming.ingest import Lake, await_all
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
+def folder_stats(df: DataFrame) -> tuple[int, int, int]:
+    """(rows, data files, fingerprint): the fingerprint is a sum of row hashes, equal for equal multisets."""
+    agg = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
+    return agg["n"], len(df.inputFiles()), int(agg["h"])
+
+
+def compact_feed(spark: SparkSession, lake: Lake, feed: Feed, last_batch_id: int, target_files: int = 1) -> dict:
+    """Rewrite one feed folder in place into fewer files; return before/after counts.
+
+    Ingestion of the feed must be stopped.  The folder is unavailable while it
+    is rewritten; if the check fails, the original folder is put back.
+    """
+    path = lake.data(feed.topic)
+    work = f"{lake.root.rstrip('/')}/compaction/{feed.topic}-{uuid.uuid4().hex[:8]}"
+    current = spark.read.schema(feed.schema).parquet(path)
+    rows_before, files_before, print_before = folder_stats(current)
+    # a plain copy of the committed rows, read back below by listing
+    current.coalesce(target_files).write.parquet(f"{work}/staged")
+    spark.range(0, last_batch_id + 1, 1, last_batch_id + 1).write.parquet(f"{work}/markers")
+    # the sink's log records absolute file paths, so the rewrite must be written at the folder's own path
+    _rename(spark, path, f"{work}/original")
+
+    markers = (spark.readStream.schema("id long").option("maxFilesPerTrigger", 1)
+               .parquet(f"{work}/markers").where(F.col("id") == 0).select(F.lit(0).alias("_k")))
+    rows = spark.read.schema(feed.schema).parquet(f"{work}/staged").withColumn("_k", F.lit(0))
+    copy = markers.join(rows, "_k").drop("_k").coalesce(target_files)
+    query = (copy.writeStream.format("parquet").outputMode("append")
+             .option("path", path).option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
+    try:
+        await_all([query])
+        rows_after, files_after, print_after = folder_stats(spark.read.schema(feed.schema).parquet(path))
+        if (rows_after, print_after) != (rows_before, print_before):
+            raise AssertionError(f"compacted {feed.topic} differs from the original")
+    except BaseException:
+        _rename(spark, path, f"{work}/failed")
+        _rename(spark, f"{work}/original", path)
+        raise
+    return {"feed": feed.topic, "rows_before": rows_before, "rows_after": rows_after,
+            "files_before": files_before, "files_after": files_after}
+
+
+def compact_lake(spark: SparkSession, lake: Lake, last_batch_ids: dict[str, int], feeds: tuple[Feed, ...],
+                 target_files: int = 1) -> DataFrame:
+    """Compact every feed folder (ingestion must be stopped); one row of counts per feed."""
+    rows = [compact_feed(spark, lake, f, last_batch_ids[f.topic], target_files) for f in feeds]
+    return spark.createDataFrame(
+        [(r["feed"], r["rows_before"], r["rows_after"], r["files_before"], r["files_after"]) for r in rows],
+        "feed string, rows_before bigint, rows_after bigint, files_before bigint, files_after bigint",
+    )

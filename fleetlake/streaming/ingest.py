@@ -131,9 +131,17 @@ def ingest_all(
     return queries
 
 
-def run_bounded(spark: SparkSession, log, lake: Lake, feeds: tuple[Feed, ...] = ALL_FEEDS) -> None:
-    """Land everything currently in the log for ``feeds`` and stop."""
-    ingest_all(spark, log, lake, feeds, trigger=BOUNDED)
+def run_bounded(spark: SparkSession, log, lake: Lake, feeds: tuple[Feed, ...] = ALL_FEEDS) -> dict[str, int]:
+    """Land everything currently in the log for ``feeds`` and stop.
+
+    Returns each feed's last committed micro-batch id (-1 when nothing ran).
+    """
+    queries = ingest_all(spark, log, lake, feeds, trigger=BOUNDED)
+    out = {}
+    for feed, q in zip(feeds, queries):
+        progress = q.lastProgress
+        out[feed.topic] = progress["batchId"] if progress else -1
+    return out
 
 
 def read_landed(spark: SparkSession, lake: Lake, feed: Feed) -> DataFrame:
