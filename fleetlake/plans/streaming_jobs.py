@@ -73,6 +73,13 @@ def device_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _run_upsert(spark, sf_dir, stateful.device_state, ["deviceId"], "device-state", [feeds.VEHICLE.topic])
 
 
+def speed_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vehicle and GPS streams paired per tick; how far the two speeds disagree."""
+    ticks = _run_upsert(spark, sf_dir, stateful.tick_speeds, ["deviceId", "timestamp"], "speed-pairs",
+                        [feeds.VEHICLE.topic, feeds.GPS.topic])
+    return stateful.speed_disagreement(ticks)
+
+
 def research_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Questions read as a stream, searched against the fixed corpus, top five appended per batch."""
     use_utc(spark)

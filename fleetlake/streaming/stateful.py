@@ -157,3 +157,28 @@ def device_state(envelopes: DataFrame) -> DataFrame:
     return recs.groupBy("deviceId").agg(latest.alias("_l"), F.count(F.lit(1)).alias("readings")).select(
         "deviceId", "_l.last_time", "_l.latitude", "_l.longitude", "_l.speed", "_l.make", "_l.model", "readings"
     )
+
+
+def tick_speeds(envelopes: DataFrame) -> DataFrame:
+    """Update-mode aggregation per (deviceId, timestamp): the vehicle and the GPS record with the
+    smallest id, each as (id, speed).
+
+    Pairing the two feeds as one keyed aggregation over their union, instead of
+    a stream-stream join, keeps one small state row per tick and lets either
+    side arrive arbitrarily late.
+    """
+    def side(feed: Feed) -> DataFrame:
+        recs = distinct_records(envelopes, feed).where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+        return recs.select("deviceId", "timestamp", F.lit(feed.name).alias("side"), "id", "speed")
+
+    both = side(feeds.VEHICLE).unionByName(side(feeds.GPS))
+    pick = {s: F.min(F.when(F.col("side") == s, F.struct("id", "speed"))) for s in ("vehicle", "gps")}
+    return both.groupBy("deviceId", "timestamp").agg(pick["vehicle"].alias("v"), pick["gps"].alias("g"))
+
+
+def speed_disagreement(ticks: DataFrame) -> DataFrame:
+    """Ticks where both speeds are known, with their absolute difference."""
+    return ticks.where(F.col("v.speed").isNotNull() & F.col("g.speed").isNotNull()).select(
+        "deviceId", "timestamp", F.col("v.speed").alias("vehicle_speed"), F.col("g.speed").alias("gps_speed"),
+        F.abs(F.col("v.speed") - F.col("g.speed")).alias("abs_diff"),
+    )
