@@ -70,3 +70,14 @@ def test_failing_feed_stops_the_others(spark, tmp_path):
         ing.ingest_all(spark, FileLog(f"{logdir}/*"), lake, (feeds.VEHICLE, feeds.GPS),
                        trigger={"processingTime": "1 second"})
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_feeds_without_input_report_zeros(spark, tmp_path):
+    from fleetlake.plans.feed_jobs import landed_counts
+
+    logdir, lake = str(tmp_path / "log"), ing.Lake(str(tmp_path / "lake"))
+    _write(spark, logdir, "a", [_msg(0, "r1", "D", T)])
+    ing.run_bounded(spark, FileLog(f"{logdir}/*"), lake)
+    counts = {r.feed: (r.rows_landed, r.null_records) for r in landed_counts(spark, lake).collect()}
+    assert counts == {"vehicle_data": (1, 0), "gps_data": (0, 0), "traffic_data": (0, 0),
+                      "weather_data": (0, 0), "emergency_data": (0, 0)}
