@@ -185,6 +185,7 @@ def speed_pairs(vehicle: DataFrame, gps: DataFrame) -> DataFrame:
 
 # Grid for the proximity join: cells of CELL_DEG degrees, time buckets of the window width.
 CELL_DEG = 0.01
+LON_CELLS = 36000  # cells around a circle of latitude; cell indexes wrap at the antimeridian
 
 
 def incident_nearby_vehicles(envelopes: DataFrame, radius_km: float = 1.0, window_minutes: int = 10) -> DataFrame:
@@ -211,19 +212,21 @@ def incident_nearby_vehicles(envelopes: DataFrame, radius_km: float = 1.0, windo
     s = sightings.select(
         "*",
         F.floor(F.col("s_lat") / CELL_DEG).cast("long").alias("cy"),
-        F.floor(F.col("s_lon") / CELL_DEG).cast("long").alias("cx"),
+        F.pmod(F.floor(F.col("s_lon") / CELL_DEG).cast("long"), F.lit(LON_CELLS)).alias("cx"),
         F.floor(F.unix_micros("s_ts") / F.lit(bucket_us)).cast("long").alias("cb"),
     )
     lat_hi = F.least(F.abs(F.col("r_lat")) + deg_lat, F.lit(89.9))
-    deg_lon = F.lit(deg_lat) / F.cos(F.radians(lat_hi))
+    deg_lon = F.least(F.lit(deg_lat) / F.cos(F.radians(lat_hi)), F.lit(180.0))
     r = reports.select(
         "*",
         F.explode(F.sequence(F.floor((F.col("r_lat") - deg_lat) / CELL_DEG).cast("long"),
                              F.floor((F.col("r_lat") + deg_lat) / CELL_DEG).cast("long"))).alias("cy"),
     ).select(
         "*",
-        F.explode(F.sequence(F.floor((F.col("r_lon") - deg_lon) / CELL_DEG).cast("long"),
-                             F.floor((F.col("r_lon") + deg_lon) / CELL_DEG).cast("long"))).alias("cx"),
+        F.explode(F.array_distinct(F.transform(
+            F.sequence(F.floor((F.col("r_lon") - deg_lon) / CELL_DEG).cast("long"),
+                       F.floor((F.col("r_lon") + deg_lon) / CELL_DEG).cast("long")),
+            lambda c: F.pmod(c, F.lit(LON_CELLS))))).alias("cx"),
     ).select(
         "*",
         F.explode(F.sequence(F.floor(F.unix_micros("r_ts") / F.lit(bucket_us)).cast("long") - 1,

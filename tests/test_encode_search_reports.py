@@ -98,3 +98,25 @@ def test_prompt_history_order_roles_and_scratchpad(spark):
                     ("web_search", "found"), ("encyclopedia_lookup", "looked")]
     assert out[1].n_history == 2
     assert [(m.role, m.content) for m in out[2].messages] == [("human", "q two")] and out[2].n_history == 0
+
+
+def test_nearby_vehicles_across_the_antimeridian(spark):
+    import json
+
+    from fleetlake.operators.telemetry import incident_nearby_vehicles
+    from fleetlake.sources.topic_log import ENVELOPE_SCHEMA
+
+    def msg(i, topic, rid, dev, lat, lon, **extra):
+        value = {"id": rid, "deviceId": dev, "timestamp": "2026-03-01T10:00:00", "location": [lat, lon], **extra}
+        return (topic, 0, i, rid.encode(), json.dumps(value).encode(), T)
+
+    rows = [
+        msg(0, "emergency_data", "e1", "A", 10.0, 179.999, incidentId="i1", incidentType="Fire",
+            incidentStatus="Active"),
+        msg(1, "vehicle_data", "v1", "B", 10.0, -179.999),     # about 0.2 km away across the antimeridian
+        msg(2, "vehicle_data", "v2", "C", 10.02, 179.999),     # about 2.2 km north
+        msg(3, "vehicle_data", "v3", "A", 10.0, 179.999),      # the reporting vehicle itself
+    ]
+    log = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    got = {r.id: r.nearby_vehicles for r in incident_nearby_vehicles(log).collect()}
+    assert got == {"e1": 1}
