@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import feeds
-from fleetlake.functions.sequence import chunk_of
-from fleetlake.operators import approx, encode, search, telemetry
+from fleetlake.operators import approx, encode, log_audit, search, telemetry
 from fleetlake.plans import warehouse
 from fleetlake.plans.feed_jobs import land_feeds
 from fleetlake.session import run_folder, use_rocksdb_state, use_utc
@@ -113,8 +112,8 @@ def stream_watermark_late(spark: SparkSession, sf_dir: str) -> DataFrame:
     parts = []
     for feed in feeds.ALL_FEEDS:
         only = log.where(F.col("topic") == feed.topic)
-        decoded = ing.decode_feed(only, feed, keep=["log_time", "partition_id", "log_offset"])
-        flagged = late_flags(decoded, feed.topic)
+        decoded = ing.decode_feed(only, feed, keep=["topic", "log_time", "partition_id", "log_offset"])
+        flagged = log_audit.late_flags(decoded)
         landed = ing.read_landed(spark, lake, feed)
         sig = F.xxhash64(*[F.col(c) for c in feed.columns])
         late_sig = flagged.where("late").groupBy(sig.alias("sig")).agg(F.count(F.lit(1)).alias("n_late"))
@@ -135,26 +134,6 @@ def stream_watermark_late(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
-def late_flags(decoded: DataFrame, topic: str, delay_s: int = 120, chunk_seconds: int = 60) -> DataFrame:
-    """Flag rows whose event time is more than ``delay_s`` behind the greatest event time of
-    earlier rows of the topic in log order.  The running maximum is computed in two levels
-    (inside log-time chunks, then across chunk maxima) so one topic never sorts in one task."""
-    order = ["log_time", "partition_id", "log_offset"]
-    df = decoded.withColumn("_chunk", chunk_of(F.col("log_time"), chunk_seconds))
-    w = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_local_max", F.max("timestamp").over(w))
-    chunks = df.groupBy("_chunk").agg(F.max("timestamp").alias("_cmax"))
-    wc = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per minute of log time: a small table, ordered in one task
-    chunks = chunks.withColumn("_before", F.max("_cmax").over(wc))
-    df = df.join(chunks.select("_chunk", "_before"), "_chunk")
-    prior = F.greatest(F.col("_local_max"), F.col("_before"))
-    late = F.coalesce(
-        F.unix_micros("timestamp") < F.unix_micros(prior) - F.lit(delay_s * 1_000_000), F.lit(False)
-    )
-    return df.withColumn("late", late).drop("_chunk", "_local_max", "_before")
-
-
 def reading_fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Wide readings split into five keyed JSON envelopes each and published by topic."""
     use_utc(spark)
@@ -198,3 +177,17 @@ def approx_top_cameras(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten busiest traffic cameras."""
     use_utc(spark)
     return approx.top_cameras(table_log(sf_dir).batch(spark, [feeds.TRAFFIC.topic]))
+
+
+STREAM_WATERMARK_LATE_SQL = f"""
+WITH d AS ({log_audit.COMMON_RECORDS_SQL}),
+m AS (SELECT topic, "timestamp",
+             max("timestamp") OVER (PARTITION BY topic ORDER BY log_time, partition_id, log_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM d)
+SELECT topic, count(*) AS rows_in,
+       count_if(epoch_us("timestamp") < epoch_us(prior) - 120000000) AS late_rows,
+       count(*) AS rows_landed,
+       count_if(epoch_us("timestamp") < epoch_us(prior) - 120000000) AS late_landed
+FROM m GROUP BY topic
+"""
