@@ -259,3 +259,22 @@ SELECT trip_id, count(*) AS steps,
            + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2))))) AS distance_km
 FROM l GROUP BY trip_id
 """
+
+
+def track_feed_reconcile_sql(vehicle_records_sql: str) -> str:
+    """DuckDB: per trip, steps matched by a located vehicle record at the same device and time,
+    and matched steps whose rounded position differs from every such record."""
+    return f"""
+WITH r AS ({_RECKONED_SQL}),
+v AS (SELECT DISTINCT "deviceId" AS device_id, "timestamp" AS event_time,
+             CAST(round(location.latitude * 1e6) AS BIGINT) AS v_lat,
+             CAST(round(location.longitude * 1e6) AS BIGINT) AS v_lon
+      FROM ({vehicle_records_sql})
+      WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL AND location IS NOT NULL),
+s AS (SELECT r.trip_id, r.seq, bool_or(v.v_lat IS NOT NULL) AS matched,
+             coalesce(bool_or(v.v_lat = r.lat_e6 AND v.v_lon = r.lon_e6), false) AS same_place
+      FROM r LEFT JOIN v ON v.device_id = r.device_id AND v.event_time = r.event_time
+      GROUP BY r.trip_id, r.seq)
+SELECT trip_id, count(*) AS steps, count_if(matched) AS matched, count_if(matched AND NOT same_place) AS mismatched
+FROM s GROUP BY trip_id
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import feeds
 from fleetlake.operators import log_audit, telemetry, trips
-from fleetlake.operators.decode import feed_records
+from fleetlake.operators.decode import feed_records, feed_records_sql
 from fleetlake.session import use_utc
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.topic_log import table_log
@@ -160,3 +160,6 @@ def track_feed_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     steps, plans = _trip_inputs(spark, sf_dir)
     vehicle = feed_records(_log(spark, sf_dir, [feeds.VEHICLE.topic]), feeds.VEHICLE, distinct_ids=False)
     return trips.feed_reconcile(steps, plans, vehicle)
+
+
+TRACK_FEED_RECONCILE_SQL = trips.track_feed_reconcile_sql(feed_records_sql(feeds.VEHICLE))
