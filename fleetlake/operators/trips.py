@@ -278,3 +278,38 @@ s AS (SELECT r.trip_id, r.seq, bool_or(v.v_lat IS NOT NULL) AS matched,
 SELECT trip_id, count(*) AS steps, count_if(matched) AS matched, count_if(matched AND NOT same_place) AS mismatched
 FROM s GROUP BY trip_id
 """
+
+
+def speed_profile(steps: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per trip: mean and top speed (km/h) between consecutive points of the dead-reckoned track.
+
+    Legs run from the origin through every received step in seq order; a leg
+    with no elapsed time (a NULL or zero gap) has no speed.  Useful to check
+    reported vehicle speeds against the tracks.
+    """
+    r = reckoned_steps(steps, plans)
+    w = Window.partitionBy("trip_id").orderBy("seq")
+    prev_lat = F.coalesce(F.lag("lat_e6").over(w), F.col("origin_lat_e6"))
+    prev_lon = F.coalesce(F.lag("lon_e6").over(w), F.col("origin_lon_e6"))
+    secs = F.col("elapsed_s") - F.coalesce(F.lag("elapsed_s").over(w), F.lit(0))
+    km = geo.haversine_km(prev_lat / F.lit(1e6), prev_lon / F.lit(1e6),
+                          F.col("lat_e6") / F.lit(1e6), F.col("lon_e6") / F.lit(1e6))
+    legs = r.select("trip_id", km.alias("km"), secs.alias("secs"))
+    speed = F.when(F.col("secs") > 0, F.col("km") / (F.col("secs") / F.lit(3600.0)))
+    return legs.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("legs"), F.avg(speed).alias("mean_kmh"), F.max(speed).alias("top_kmh")
+    )
+
+
+TRIP_SPEED_PROFILE_SQL = f"""
+WITH r AS ({_RECKONED_SQL}),
+l AS (SELECT trip_id,
+             coalesce(lag(lat_e6) OVER w, origin_lat_e6) / 1e6 AS lat1, coalesce(lag(lon_e6) OVER w, origin_lon_e6) / 1e6 AS lon1,
+             lat_e6 / 1e6 AS lat2, lon_e6 / 1e6 AS lon2, elapsed_s - coalesce(lag(elapsed_s) OVER w, 0) AS secs
+      FROM r WINDOW w AS (PARTITION BY trip_id ORDER BY seq)),
+k AS (SELECT trip_id, secs, 2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(lat2 - lat1) / 2), 2)
+           + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2)))) AS km FROM l)
+SELECT trip_id, count(*) AS legs, avg(CASE WHEN secs > 0 THEN km / (secs / 3600.0) END) AS mean_kmh,
+       max(CASE WHEN secs > 0 THEN km / (secs / 3600.0) END) AS top_kmh
+FROM k GROUP BY trip_id
+"""

@@ -109,6 +109,11 @@ def ledger_reconcile_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log_audit.ledger_reconcile_keys(read_table(spark, sf_dir, "send_ledger"), _log(spark, sf_dir))
 
 
+def feed_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Newest event and append time per topic partition, and their gap."""
+    return log_audit.feed_freshness(_log(spark, sf_dir))
+
+
 def _trip_inputs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
     return read_table(spark, sf_dir, "track_steps"), read_table(spark, sf_dir, "trip_plans")
@@ -155,6 +160,11 @@ def trip_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trips.distance(*_trip_inputs(spark, sf_dir))
 
 
+def trip_speed_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean and top speed between consecutive track points per trip."""
+    return trips.speed_profile(*_trip_inputs(spark, sf_dir))
+
+
 def track_feed_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuilt steps checked against the vehicle feed."""
     steps, plans = _trip_inputs(spark, sf_dir)
