@@ -43,13 +43,13 @@ def sha1_base32(digest: hashlib._Hash) -> str:
 
 
 def cut_payload(payload: memoryview, chunk_bytes: int = CHUNK_BYTES) -> Iterator[memoryview]:
-    """Chunks of a payload, at least one, none of which holds a record border."""
+    """Chunks of a payload, at least one, none of which makes a record border with the blank line before it."""
     start = 0
     while True:
         end = min(len(payload), start + chunk_bytes)
-        border = bytes(payload[start:end]).find(_BORDER)
+        border = (_END + payload[start:end]).find(_BORDER)
         if border >= 0:
-            end = start + border + len(_END)
+            end = start + border + len(b"WARC")
         yield payload[start:end]
         start = end
         if start >= len(payload):
