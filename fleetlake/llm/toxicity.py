@@ -171,38 +171,32 @@ def fit_grades(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     return GradeModel(vocabulary[kept], weights, thresholds)
 
 
-def _scored(model) -> object:
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, weights, thresholds = model.value.words, model.value.weights, model.value.thresholds
-        # Most words have no weight: a table over 22 bits of the hash passes few of them to the exact search.
-        known = np.zeros(1 << 22, bool)
-        known[words >> np.uint64(42)] = True
-        for batch in batches:
-            severities, grades = [], []
-            for block in text_blocks(batch.column(1)):
-                hashes, bounds = hashed_words(block)
-                sizes, rows = np.diff(bounds), rows_of(bounds)
-                maybe = known[hashes >> np.uint64(42)]
-                maybe[maybe] = np.isin(hashes[maybe], words)
-                scores = np.zeros(len(sizes))
-                if maybe.any():
-                    pairs = np.stack([rows[maybe], np.searchsorted(words, hashes[maybe])])
-                    code, counts = np.unique(pairs[0] * len(words) + pairs[1], return_counts=True)
-                    row, word = code // len(words), code % len(words)
-                    scores = np.bincount(row, feature_values(counts, sizes[row]) * weights[word], minlength=len(sizes))
-                above = _sigmoid(scores[:, None] - thresholds)
-                severities.append(above.sum(1))
-                grades.append((above > 0.5).sum(1))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(np.concatenate(severities) if severities else [], pa.float64()),
-                    pa.array(np.concatenate(grades) if grades else [], pa.int32()),
-                ],
-                names=["doc_id", "severity", "grade"],
-            )
-
-    return score
+class Grader:
+    """Scores columns of texts; most words have no weight, and a small table passes few of those to the exact search."""
+
+    def __init__(self, model: GradeModel) -> None:
+        self.model = model
+        self.known = np.zeros(1 << 22, bool)
+        self.known[model.words >> np.uint64(42)] = True
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Expected severity and most fitting grade of each text."""
+        words, weights = self.model.words, self.model.weights
+        found = [np.zeros((0, len(self.model.thresholds)))]
+        for block in text_blocks(texts):
+            hashes, bounds = hashed_words(block)
+            sizes, rows = np.diff(bounds), rows_of(bounds)
+            maybe = self.known[hashes >> np.uint64(42)]
+            maybe[maybe] = np.isin(hashes[maybe], words)
+            scores = np.zeros(len(sizes))
+            if maybe.any():
+                code = rows[maybe] * len(words) + np.searchsorted(words, hashes[maybe])
+                code, counts = np.unique(code, return_counts=True)
+                row, word = code // len(words), code % len(words)
+                scores = np.bincount(row, feature_values(counts, sizes[row]) * weights[word], minlength=len(sizes))
+            found.append(_sigmoid(scores[:, None] - self.model.thresholds))
+        above = np.concatenate(found)
+        return above.sum(1), (above > 0.5).sum(1)
 
 
 def grade_texts(documents: DataFrame, model: GradeModel) -> DataFrame:
@@ -210,8 +204,29 @@ def grade_texts(documents: DataFrame, model: GradeModel) -> DataFrame:
 
     A null or empty text is scored as one without known words.
     """
-    broadcast = documents.sparkSession.sparkContext.broadcast(model)
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scored(broadcast), _SCORES)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grader = Grader(shared.value)
+        for batch in batches:
+            severities, grades = grader(batch.column(1))
+            columns = [batch.column(0), pa.array(severities, pa.float64()), pa.array(grades, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "severity", "grade"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, _SCORES)
+
+
+def harmless_texts(documents: DataFrame, model: GradeModel) -> DataFrame:
+    """The rows, with all their columns, whose text is of grade 0."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    at = documents.columns.index("text")
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grader = Grader(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(grader(batch.column(at))[1] == 0))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def toxicity_grades(spark: SparkSession, data: str) -> DataFrame:
