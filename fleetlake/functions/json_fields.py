@@ -27,12 +27,30 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+# Text values are limited by nothing but memory; camera images can be long.
+_NO_LIMIT = {"maxStringLen": str(2**31 - 1)}
+
+
+def parse_value(text: Column) -> Column:
+    """VARIANT of text that is exactly one JSON value, else NULL.
+
+    The parser stops after the first value and ignores what follows.  So the text
+    must be valid both as the only element of an array and as the value of a key:
+    whatever closes one bracket early leaves the other one broken.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", _NO_LIMIT)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", _NO_LIMIT)
+    alone = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(named, "$.v", "variant"))
+
+
 def parse_object(text: Column) -> Column:
-    """VARIANT of the payload when it is one JSON object, else NULL.
+    """VARIANT of the payload when it is one JSON object and nothing else, else NULL.
 
-    Malformed or truncated text, scalars, ``null`` and arrays all give NULL.
+    Malformed or truncated text, scalars, ``null`` and arrays all give NULL, and so
+    does an object with a repeated key, whose meaning is not defined.
     """
-    parsed = F.try_parse_json(text)
+    parsed = parse_value(text)
     # spark_partition_id() is non-deterministic, which stops Catalyst from pushing
     # filters on decoded fields below this projection; otherwise every pushed
     # predicate would re-parse the payload once per reference.
@@ -79,7 +97,7 @@ def timestamp_field(obj: Column, name: str) -> Column:
 def location_from_variant(loc: Column) -> Column:
     """STRUCT<latitude, longitude> for an array of exactly two numbers, else NULL."""
     arr = F.try_variant_get(loc, "$", "array<double>")
-    ok = F.schema_of_variant(loc).rlike(_NUMBER_ARRAY) & (F.size(arr) == 2)
+    ok = F.schema_of_variant(loc).rlike(_NUMBER_ARRAY) & (F.size(arr) == 2) & arr[0].isNotNull() & arr[1].isNotNull()
     return F.when(ok, F.struct(arr[0].alias("latitude"), arr[1].alias("longitude")))
 
 

@@ -215,8 +215,9 @@ def incident_nearby_vehicles(envelopes: DataFrame, radius_km: float = 1.0, windo
         F.pmod(F.floor(F.col("s_lon") / CELL_DEG).cast("long"), F.lit(LON_CELLS)).alias("cx"),
         F.floor(F.unix_micros("s_ts") / F.lit(bucket_us)).cast("long").alias("cb"),
     )
-    lat_hi = F.least(F.abs(F.col("r_lat")) + deg_lat, F.lit(89.9))
-    deg_lon = F.least(F.lit(deg_lat) / F.cos(F.radians(lat_hi)), F.lit(180.0))
+    # The circle's reach in longitude, a little more for rounding; all longitudes when it holds a pole.
+    reach = F.degrees(F.asin(F.sin(F.radians(F.lit(deg_lat))) / F.cos(F.radians("r_lat")))) + 1e-6
+    deg_lon = F.when(F.abs(F.col("r_lat")) + deg_lat >= 90, 180.0).otherwise(reach)
     r = reports.select(
         "*",
         F.explode(F.sequence(F.floor((F.col("r_lat") - deg_lat) / CELL_DEG).cast("long"),

@@ -1 +1 @@
-"""Lake-level plans (catalog, SQL, warehouse, compaction) and the runnable jobs."""
+"""Lake-level plans (catalog, SQL, warehouse) and the runnable jobs."""

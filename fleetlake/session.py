@@ -26,13 +26,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is set by the deployment and must be reachable from every
-    executor.  Only when it is unset (a local session, as in tests) is a fresh
-    local folder created and registered.
+    executor; a cluster without it is an error.  Only a local session, as in tests,
+    gets a fresh local folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fleetlake-")
         spark.conf.set(_CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
