@@ -22,7 +22,7 @@ def distinct_devices_per_hour(envelopes: DataFrame) -> DataFrame:
 
 
 def speed_quantiles(envelopes: DataFrame) -> DataFrame:
-    recs = feed_records(envelopes, feeds.VEHICLE).where(F.col("deviceId").isNotNull() & F.col("speed").isNotNull())
+    recs = feed_records(envelopes, feeds.VEHICLE, columns=["deviceId", "speed"]).where(F.col("deviceId").isNotNull() & F.col("speed").isNotNull())
     q = F.percentile_approx("speed", [0.5, 0.9], QUANTILE_ACCURACY)
     return recs.groupBy("deviceId").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")).select(
         "deviceId", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
@@ -33,6 +33,6 @@ def top_cameras(envelopes: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` cameras by records.  Counting per camera is a partial aggregation
     whose shuffle holds one row per camera and task, so exact counts cost no more
     than a sketch here and are well inside the allowed error."""
-    recs = feed_records(envelopes, feeds.TRAFFIC).where(F.col("cameraId").isNotNull())
+    recs = feed_records(envelopes, feeds.TRAFFIC, columns=["cameraId"]).where(F.col("cameraId").isNotNull())
     counts = recs.groupBy("cameraId").agg(F.count(F.lit(1)).cast("double").alias("readings_est"))
     return counts.orderBy(F.col("readings_est").desc(), F.col("cameraId")).limit(top)

@@ -78,8 +78,8 @@ def parse_locations(envelopes: DataFrame) -> DataFrame:
 def first_copy_per_id(records: DataFrame, key: list[str], order: list[str], fields: list[str]) -> DataFrame:
     """One row per key, fields taken from the earliest copy in ``order``; adds ``copies``.
 
-    Runs as one hash aggregation (partial aggregation before the shuffle), so a
-    key stored many times never gathers its copies into one task's memory.
+    Copies are reduced before the shuffle, so a key stored many times never
+    gathers them in one task.  Only ``fields`` travel: leave out what is not needed.
     """
     pick = F.min_by(F.struct(*[F.col(c) for c in fields]), F.struct(*[F.col(c) for c in order]))
     return records.groupBy(*key).agg(pick.alias("_first"), F.count(F.lit(1)).alias("copies")).select(
@@ -87,23 +87,30 @@ def first_copy_per_id(records: DataFrame, key: list[str], order: list[str], fiel
     )
 
 
-def feed_records(envelopes: DataFrame, feed: Feed, distinct_ids: bool = True) -> DataFrame:
-    """Decoded records of one feed; with ``distinct_ids`` one row per non-null id.
+def first_copies(envelopes: DataFrame, feed: Feed, columns: list[str] | None = None) -> DataFrame:
+    """One row per non-null id of a feed: the fields of its earliest copy in log order, and ``copies``.
 
-    The copy earliest in log order stands for an id (copies are redeliveries of
-    the same message).  ``envelopes`` may hold every topic; only the feed's
-    topic is read, and that filter reaches the Parquet scan.
+    Copies are redeliveries of the same message.  Takes a batch of the log or, for
+    update mode, a stream of it.  ``columns`` are the wanted fields besides the id.
     """
-    only = envelopes.where(F.col("topic") == feed.topic)
+    order = ["log_time", "partition_id", "log_offset"]
+    decoded = decode_feed(envelopes.where(F.col("topic") == feed.topic), feed, keep=order)
+    fields = [c for c in feed.columns if c != "id" and (columns is None or c in columns)]
+    return first_copy_per_id(decoded.where(F.col("id").isNotNull()), ["id"], order, fields)
+
+
+def feed_records(
+    envelopes: DataFrame, feed: Feed, distinct_ids: bool = True, columns: list[str] | None = None
+) -> DataFrame:
+    """Decoded records of one feed; with ``distinct_ids`` the earliest copy of each non-null id.
+
+    ``envelopes`` may hold every topic; only the feed's topic is read, and that
+    filter reaches the Parquet scan.  ``columns`` are the wanted fields besides the id.
+    """
+    wanted = [c for c in feed.columns if c == "id" or columns is None or c in columns]
     if not distinct_ids:
-        return decode_feed(only, feed)
-    decoded = decode_feed(only, feed, keep=["log_time", "partition_id", "log_offset"]).where(
-        F.col("id").isNotNull()
-    )
-    rest = [c for c in feed.columns if c != "id"]
-    return first_copy_per_id(decoded, ["id"], ["log_time", "partition_id", "log_offset"], rest).select(
-        *feed.columns
-    )
+        return decode_feed(envelopes.where(F.col("topic") == feed.topic), feed).select(*wanted)
+    return first_copies(envelopes, feed, columns).select(*wanted)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -6,14 +6,11 @@ Scoring follows Okapi BM25 with k1 = 1.2 and b = 0.75:
 decimals; a document's score is the exact (decimal) sum over the distinct
 query terms.  N, df and avgdl are always over the whole corpus.
 
-Plan: per-document term counts (an aggregation that stays mostly map-side,
-since a document's terms are produced in one task) give the postings; each
-posting's score does not depend on the question, so it is computed once.  A
-question's distinct terms join the postings on the term (AQE splits a hot
-term's partition; postings of terms no question uses are dropped before the
-shuffle by a semi-join), scores are summed per (question, document), and the
-best ``k`` per question are kept with a ranked window that Spark plans as a
-per-group limit.
+Plan: a posting's score does not depend on the question, so jobs write the scores
+of all terms that questions use once (``store_scores``) and search that table.
+Questions with the same terms are searched once.  Common terms never bring in
+documents of their own where these could not reach the best ``k`` (see
+``best_documents``), so work follows the rarer terms and not questions times documents.
 """
 
 from __future__ import annotations
@@ -64,9 +61,8 @@ def question_terms(questions: DataFrame) -> DataFrame:
     return q.select("question_id", F.explode(F.array_distinct(terms(F.col("query")))).alias("term"))
 
 
-def scored_postings(corpus: DataFrame, needed_terms: DataFrame | None = None) -> DataFrame:
-    """term, doc_id, and the term's rounded BM25 score in the document."""
-    dt = document_terms(corpus)
+def scored_postings(dt: DataFrame, needed_terms: DataFrame | None = None) -> DataFrame:
+    """term, doc_id, and the term's rounded BM25 score in the document, from ``document_terms``."""
     lengths = doc_lengths(dt)
     stats = lengths.agg(F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"))
     post = postings(dt)
@@ -84,16 +80,66 @@ def scored_postings(corpus: DataFrame, needed_terms: DataFrame | None = None) ->
     return scored.select("term", "doc_id", F.round(s, 6).cast("decimal(24,6)").alias("tscore"))
 
 
+def store_scores(corpus: DataFrame, folder: str, needed_terms: DataFrame | None = None) -> DataFrame:
+    """Write the corpus's terms and then their scores under ``folder``, and return the scores."""
+    spark = corpus.sparkSession
+    document_terms(corpus).write.mode("overwrite").parquet(f"{folder}/terms")
+    scored = scored_postings(spark.read.parquet(f"{folder}/terms"), needed_terms)
+    scored.write.mode("overwrite").parquet(f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores")
+
+
+def best_documents(wanted: DataFrame, scored: DataFrame, k: int) -> DataFrame:
+    """set_id, doc_id, score of at least the ``k`` best documents for each set of terms (``set_id, term``).
+
+    The k-th best score of a single term is a score that k documents reach.  Terms
+    whose greatest scores together stay below it cannot lift a document into
+    the best k by themselves, so these, the most common ones, only add to
+    documents that another term has found.  No document of the best k is lost.
+    """
+    by_score = Window.partitionBy("term").orderBy(F.col("tscore").desc())
+    first = (
+        scored.join(wanted.select("term").distinct(), "term", "left_semi")
+        .withColumn("place", F.row_number().over(by_score))
+        .where(F.col("place") <= k)
+    )
+    bounds = first.groupBy("term").agg(
+        F.max("tscore").alias("greatest"), F.max(F.when(F.col("place") == k, F.col("tscore"))).alias("kth")
+    )
+    in_set = Window.partitionBy("set_id")
+    ranked = wanted.join(bounds, "term").select(
+        "set_id",
+        "term",
+        F.sum("greatest").over(in_set.orderBy("greatest", "term")).alias("reach"),
+        F.coalesce(F.max("kth").over(in_set), F.lit(0)).alias("needed"),
+    )
+    found = (
+        ranked.where(F.col("reach") >= F.col("needed")).join(scored, "term")
+        .groupBy("set_id", "doc_id").agg(F.sum("tscore").alias("tscore"))
+    )
+    added = (
+        found.select("set_id", "doc_id")
+        .join(ranked.where(F.col("reach") < F.col("needed")).select("set_id", "term"), "set_id")
+        .join(scored, ["term", "doc_id"])
+        .select("set_id", "doc_id", "tscore")
+    )
+    return found.unionByName(added).groupBy("set_id", "doc_id").agg(F.sum("tscore").alias("score"))
+
+
 def search(questions: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, scored: DataFrame | None = None) -> DataFrame:
     """question_id, rank 1..k, doc_id, score: the best documents with score > 0, ties by smaller doc_id."""
-    qt = question_terms(questions)
     if scored is None:
-        scored = scored_postings(corpus, qt)
-    hits = qt.join(scored, "term").groupBy("question_id", "doc_id").agg(F.sum("tscore").alias("score"))
-    hits = hits.where(F.col("score") > 0)
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    ranked = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("question_id", F.col("rank").cast("int"), "doc_id", F.col("score").cast("double"))
+        scored = scored_postings(document_terms(corpus), question_terms(questions))
+    asked = questions.where(F.col("query").isNotNull()).select(
+        "question_id", F.array_sort(F.array_distinct(terms(F.col("query")))).alias("terms")
+    )
+    sets = asked.groupBy("terms").agg(F.min("question_id").alias("set_id"))
+    hits = best_documents(sets.select("set_id", F.explode("terms").alias("term")), scored, k)
+    w = Window.partitionBy("set_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
+    ranked = hits.where(F.col("score") > 0).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return asked.join(sets, "terms").select("question_id", "set_id").join(ranked, "set_id").select(
+        "question_id", F.col("rank").cast("int"), "doc_id", F.col("score").cast("double")
+    )
 
 
 def lookup(questions: DataFrame, corpus: DataFrame, max_chars: int = 100, ranked: DataFrame | None = None) -> DataFrame:

@@ -37,13 +37,14 @@ def _one_per_tick(records: DataFrame, cols: list[str]) -> DataFrame:
 
 def readings_join(envelopes: DataFrame) -> DataFrame:
     """One wide reading per vehicle tick, joined from the five feeds."""
-    veh = _one_per_tick(feed_records(envelopes, feeds.VEHICLE), ["id", "location", "speed"])
-    gps = _one_per_tick(feed_records(envelopes, feeds.GPS), ["speed"]).withColumnRenamed("speed", "gps_speed")
-    cam = _one_per_tick(feed_records(envelopes, feeds.TRAFFIC), ["cameraId"])
-    wea = _one_per_tick(
-        feed_records(envelopes, feeds.WEATHER), ["temperature", "humidity", "weatherCondition"]
-    )
-    emg = _one_per_tick(feed_records(envelopes, feeds.EMERGENCY), ["incidentType", "incidentStatus"])
+    def ticks(feed: feeds.Feed, cols: list[str]) -> DataFrame:
+        return _one_per_tick(feed_records(envelopes, feed, columns=[*TICK, *cols]), cols)
+
+    veh = ticks(feeds.VEHICLE, ["id", "location", "speed"])
+    gps = ticks(feeds.GPS, ["speed"]).withColumnRenamed("speed", "gps_speed")
+    cam = ticks(feeds.TRAFFIC, ["cameraId"])
+    wea = ticks(feeds.WEATHER, ["temperature", "humidity", "weatherCondition"])
+    emg = ticks(feeds.EMERGENCY, ["incidentType", "incidentStatus"])
     out = veh.join(gps, TICK, "left").join(cam, TICK, "left").join(wea, TICK, "left").join(emg, TICK, "left")
     return out.select(
         "deviceId",
@@ -95,7 +96,7 @@ def tick_completeness(envelopes: DataFrame) -> DataFrame:
 
 def camera_activity(envelopes: DataFrame) -> DataFrame:
     """Per camera and UTC hour: records and distinct vehicles."""
-    cam = feed_records(envelopes, feeds.TRAFFIC).where(
+    cam = feed_records(envelopes, feeds.TRAFFIC, columns=["cameraId", *TICK]).where(
         F.col("cameraId").isNotNull() & F.col("timestamp").isNotNull()
     )
     return cam.groupBy("cameraId", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
@@ -117,7 +118,7 @@ def geo_grid_density(envelopes: DataFrame) -> DataFrame:
 
 def air_quality_hotspots(envelopes: DataFrame, top: int = 20, min_readings: int = 5) -> DataFrame:
     """The ``top`` 0.1-degree cells by average air quality index (at least ``min_readings``)."""
-    wea = feed_records(envelopes, feeds.WEATHER).where(
+    wea = feed_records(envelopes, feeds.WEATHER, columns=["location", "airQualityIndex"]).where(
         F.col("location").isNotNull() & F.col("airQualityIndex").isNotNull()
     )
     cells = wea.groupBy(
@@ -198,12 +199,12 @@ def incident_nearby_vehicles(envelopes: DataFrame, radius_km: float = 1.0, windo
     """
     located = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull() & F.col("location").isNotNull()
     reports = feed_records(envelopes, feeds.EMERGENCY).where(
-        located & (F.col("incidentStatus") == "Active") & (F.col("incidentType") != "None")
+        located & (F.col("incidentStatus") == "Active") & ~F.col("incidentType").eqNullSafe("None")
     ).select(
         "id", "incidentId", F.col("deviceId").alias("r_dev"), F.col("timestamp").alias("r_ts"),
         F.col("location.latitude").alias("r_lat"), F.col("location.longitude").alias("r_lon"),
     )
-    sightings = feed_records(envelopes, feeds.VEHICLE).where(located).select(
+    sightings = feed_records(envelopes, feeds.VEHICLE, columns=[*TICK, "location"]).where(located).select(
         F.col("deviceId").alias("s_dev"), F.col("timestamp").alias("s_ts"),
         F.col("location.latitude").alias("s_lat"), F.col("location.longitude").alias("s_lon"),
     )
@@ -355,7 +356,7 @@ FROM v JOIN g USING ("deviceId", "timestamp") WHERE v.r[1] IS NOT NULL AND g.r[1
 
 INCIDENT_NEARBY_VEHICLES_SQL = f"""
 WITH r AS (SELECT id, "incidentId", "deviceId", "timestamp", location FROM ({_E})
-           WHERE "incidentStatus" = 'Active' AND "incidentType" <> 'None' AND "deviceId" IS NOT NULL
+           WHERE "incidentStatus" = 'Active' AND "incidentType" IS DISTINCT FROM 'None' AND "deviceId" IS NOT NULL
              AND "timestamp" IS NOT NULL AND location IS NOT NULL),
 s AS (SELECT "deviceId", "timestamp", location FROM ({_V})
       WHERE "deviceId" IS NOT NULL AND "timestamp" IS NOT NULL AND location IS NOT NULL),
@@ -396,7 +397,7 @@ GROUP BY 1, 2
 """
 
 INCIDENT_CURRENT_STATUS_SQL = f"""
-WITH r AS (SELECT * FROM ({_E}) WHERE "incidentId" IS NOT NULL AND "timestamp" IS NOT NULL AND "incidentType" <> 'None'),
+WITH r AS (SELECT * FROM ({_E}) WHERE "incidentId" IS NOT NULL AND "timestamp" IS NOT NULL AND "incidentType" IS DISTINCT FROM 'None'),
 o AS (SELECT *, row_number() OVER (PARTITION BY "incidentId" ORDER BY "timestamp" DESC,
                 CASE WHEN "incidentStatus" = 'Resolved' THEN 0 ELSE 1 END, id) AS rn,
              min("timestamp") OVER (PARTITION BY "incidentId") AS first_reported,

@@ -1,9 +1,9 @@
 """Catalog crawl and SQL over the landed feed tables.
 
 A crawl lists the folders under the lake's data root (checkpoints live
-elsewhere and are never registered), registers one external Parquet table per
-folder and refreshes it so files landed since the last crawl are seen.  The
-schema comes from the landed files themselves.
+elsewhere and are never registered) and registers each as a view over its Parquet
+files.  A view looks its folder up on every query, so rows that land after the
+crawl are seen at once.  The schema comes from the landed files themselves.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.streaming.ingest import Lake
@@ -40,9 +39,7 @@ def crawl(spark: SparkSession, lake: Lake, database: str) -> DataFrame:
     rows = []
     for name, uri in list_folders(spark, lake.data_root):
         table = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{uri}'")
-        spark.sql(f"REFRESH TABLE {table}")
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{uri}`")
         for i, col in enumerate(spark.catalog.listColumns(f"{database}.{name}"), start=1):
             rows.append((name, col.name, col.dataType, i))
     schema = T.StructType(
@@ -62,14 +59,9 @@ def sql_text(name: str) -> str:
 
 def run_sql(spark: SparkSession, name: str, database: str) -> DataFrame:
     """Run a stored query over the crawled tables of ``database``."""
-    spark.sql(f"USE `{database}`")
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
     try:
         return spark.sql(sql_text(name))
     finally:
-        spark.sql("USE default")
-
-
-def tables_seen(spark: SparkSession, database: str) -> DataFrame:
-    return spark.createDataFrame([(t.name,) for t in spark.catalog.listTables(database)], "table_name string").orderBy(
-        F.col("table_name")
-    )
+        spark.catalog.setCurrentDatabase(previous)

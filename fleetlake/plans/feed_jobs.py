@@ -15,9 +15,10 @@ from fleetlake import feeds
 from fleetlake.feeds import Feed
 from fleetlake.operators import decode
 from fleetlake.plans import catalog
-from fleetlake.session import run_folder, use_utc
+from fleetlake.session import run_folder, use_rocksdb_state, use_utc
 from fleetlake.sources.topic_log import table_log
 from fleetlake.streaming import ingest as ing
+from fleetlake.streaming import stateful
 
 
 def new_lake(spark: SparkSession, purpose: str) -> ing.Lake:
@@ -32,6 +33,22 @@ def land_feeds(spark: SparkSession, sf_dir: str, selected: tuple[Feed, ...], pur
     return lake
 
 
+def distinct_feeds(spark: SparkSession, sf_dir: str, selected: tuple[Feed, ...], purpose: str) -> list[DataFrame]:
+    """Feeds read as streams into tables that hold the earliest copy of each id, with all fields and ``copies``."""
+    use_utc(spark)
+    use_rocksdb_state(spark)
+    folder = run_folder(spark, purpose)
+    queries = [
+        stateful.upsert_stream(
+            decode.first_copies(table_log(sf_dir).stream(spark, [feed.topic]), feed),
+            f"{folder}/changes/{feed.topic}", f"{folder}/checkpoints/{feed.topic}", ing.BOUNDED,
+        )
+        for feed in selected
+    ]
+    ing.await_all(queries)
+    return [stateful.current_state(spark, f"{folder}/changes/{feed.topic}", ["id"]) for feed in selected]
+
+
 def _landed(spark: SparkSession, sf_dir: str, feed: Feed) -> DataFrame:
     lake = land_feeds(spark, sf_dir, (feed,), f"ingest-{feed.name}")
     return ing.read_landed(spark, lake, feed)
@@ -94,13 +111,24 @@ def catalog_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.crawl(spark, lake, database=f"lake_{uuid.uuid4().hex[:8]}")
 
 
-def _sql_over_landed(spark: SparkSession, sf_dir: str, selected: tuple[Feed, ...], query: str) -> DataFrame:
-    lake = land_feeds(spark, sf_dir, selected, f"sql-{query}")
+def _sql_over(spark: SparkSession, lake: ing.Lake, query: str) -> DataFrame:
     database = f"lake_{uuid.uuid4().hex[:8]}"
     catalog.crawl(spark, lake, database)
     return catalog.run_sql(spark, query, database)
 
 
+def _sql_over_landed(spark: SparkSession, sf_dir: str, selected: tuple[Feed, ...], query: str) -> DataFrame:
+    return _sql_over(spark, land_feeds(spark, sf_dir, selected, f"sql-{query}"), query)
+
+
+def _sql_over_distinct(spark: SparkSession, sf_dir: str, selected: tuple[Feed, ...], query: str) -> DataFrame:
+    """The same over tables that hold each record id once."""
+    lake = new_lake(spark, f"sql-{query}")
+    for feed, records in zip(selected, distinct_feeds(spark, sf_dir, selected, f"distinct-{query}"), strict=True):
+        records.select(*feed.columns).write.parquet(lake.data(feed.topic))
+    return _sql_over(spark, lake, query)
+
+
 def sql_vehicle_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per vehicle: readings, first and last seen and top speed, by SQL over the landed table."""
     return _sql_over_landed(spark, sf_dir, (feeds.VEHICLE,), "vehicle_summary")
@@ -108,12 +136,12 @@ def sql_vehicle_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sql_speed_by_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Average and top vehicle speed per weather condition over matching ticks."""
-    return _sql_over_landed(spark, sf_dir, (feeds.VEHICLE, feeds.WEATHER), "speed_by_weather")
+    return _sql_over_distinct(spark, sf_dir, (feeds.VEHICLE, feeds.WEATHER), "speed_by_weather")
 
 
 def sql_active_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Incidents currently Active, by type and severity."""
-    return _sql_over_landed(spark, sf_dir, (feeds.EMERGENCY,), "active_incidents")
+    return _sql_over_distinct(spark, sf_dir, (feeds.EMERGENCY,), "active_incidents")
 
 
 def sql_latest_position(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,7 +151,7 @@ def sql_latest_position(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sql_weather_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily weather statistics per condition."""
-    return _sql_over_landed(spark, sf_dir, (feeds.WEATHER,), "weather_daily")
+    return _sql_over_distinct(spark, sf_dir, (feeds.WEATHER,), "weather_daily")
 
 
 def decode_json(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -178,7 +206,7 @@ GROUP BY w."weatherCondition"
 
 ACTIVE_INCIDENTS_REFERENCE_SQL = f"""
 WITH e AS ({decode.distinct_records_sql(feeds.EMERGENCY)}),
-r AS (SELECT * FROM e WHERE "incidentId" IS NOT NULL AND "timestamp" IS NOT NULL AND "incidentType" <> 'None'),
+r AS (SELECT * FROM e WHERE "incidentId" IS NOT NULL AND "timestamp" IS NOT NULL AND "incidentType" IS DISTINCT FROM 'None'),
 c AS (SELECT *, row_number() OVER (PARTITION BY "incidentId" ORDER BY "timestamp" DESC,
                  CASE WHEN "incidentStatus" = 'Resolved' THEN 0 ELSE 1 END, id) AS rn FROM r)
 SELECT "incidentType", severity, count(*) AS active_incidents

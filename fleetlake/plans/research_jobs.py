@@ -15,13 +15,18 @@ def _t(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def search_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five best corpus documents per question by BM25."""
-    return search.search(_t(spark, sf_dir, "research_questions"), _t(spark, sf_dir, "corpus_docs"))
+    """Five best corpus documents per question by BM25, written as a table that later steps reuse."""
+    questions, corpus = _t(spark, sf_dir, "research_questions"), _t(spark, sf_dir, "corpus_docs")
+    folder = run_folder(spark, "search")
+    scored = search.store_scores(corpus, folder, search.question_terms(questions))
+    search.search(questions, corpus, scored=scored).write.parquet(f"{folder}/ranked")
+    return spark.read.parquet(f"{folder}/ranked")
 
 
 def lookup_snippet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Best document and its first 100 characters per question."""
-    return search.lookup(_t(spark, sf_dir, "research_questions"), _t(spark, sf_dir, "corpus_docs"))
+    questions, corpus = _t(spark, sf_dir, "research_questions"), _t(spark, sf_dir, "corpus_docs")
+    return search.lookup(questions, corpus, ranked=search_top_k(spark, sf_dir))
 
 
 def corpus_index_build(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,13 +46,14 @@ def corpus_term_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def research_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Structured research response per question, from search and lookup."""
-    return research.research_batch(_t(spark, sf_dir, "research_questions"), _t(spark, sf_dir, "corpus_docs"))
+    questions, corpus = _t(spark, sf_dir, "research_questions"), _t(spark, sf_dir, "corpus_docs")
+    return research.research_batch(questions, corpus, ranked=search_top_k(spark, sf_dir))
 
 
 def research_report_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dated report per question, appended to the report log."""
     questions = _t(spark, sf_dir, "research_questions")
-    responses = research.research_batch(questions, _t(spark, sf_dir, "corpus_docs"))
+    responses = research_batch(spark, sf_dir)
     folder = run_folder(spark, "reports")
     research.research_reports(responses, questions).write.mode("overwrite").parquet(f"{folder}/batch")
     reports = spark.read.parquet(f"{folder}/batch")

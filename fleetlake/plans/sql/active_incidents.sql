@@ -1,19 +1,15 @@
 -- Incidents whose current report is Active, by type and severity.
 -- Current report: latest event time, then a 'Resolved' report first, then the smallest id.
-WITH e AS (
-  SELECT id, MIN(named_struct('incidentId', incidentId, 'incidentType', incidentType, 'ts', `timestamp`,
-                              'incidentStatus', incidentStatus, 'severity', severity)) AS r
-  FROM emergency_data WHERE id IS NOT NULL GROUP BY id
-), reports AS (
-  SELECT id, r.* FROM e
-  WHERE r.incidentId IS NOT NULL AND r.ts IS NOT NULL AND r.incidentType <> 'None'
-), current AS (
+-- The table holds each record id once.
+WITH current AS (
   SELECT incidentId,
          MIN_BY(named_struct('incidentType', incidentType, 'severity', severity, 'status', incidentStatus),
-                named_struct('t', -unix_micros(ts),
+                named_struct('t', -unix_micros(`timestamp`),
                              'r', CASE WHEN incidentStatus = 'Resolved' THEN 0 ELSE 1 END,
                              'id', id)) AS c
-  FROM reports GROUP BY incidentId
+  FROM emergency_data
+  WHERE incidentId IS NOT NULL AND `timestamp` IS NOT NULL AND incidentType IS DISTINCT FROM 'None'
+  GROUP BY incidentId
 )
 SELECT c.incidentType AS incidentType, c.severity AS severity, COUNT(*) AS active_incidents
 FROM current

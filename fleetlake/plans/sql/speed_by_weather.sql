@@ -1,18 +1,10 @@
 -- Vehicle speed per weather condition over ticks where a vehicle record and a
--- weather record share device and event time.  Each feed is first reduced to
--- one record per id (copies of an id are redeliveries of one message).
-WITH v AS (
-  SELECT id, MIN(named_struct('deviceId', deviceId, 'ts', `timestamp`, 'speed', speed)) AS r
-  FROM vehicle_data WHERE id IS NOT NULL GROUP BY id
-), w AS (
-  SELECT id, MIN(named_struct('deviceId', deviceId, 'ts', `timestamp`, 'cond', weatherCondition)) AS r
-  FROM weather_data WHERE id IS NOT NULL GROUP BY id
-)
-SELECT w.r.cond          AS weatherCondition,
-       COUNT(*)          AS readings,
-       AVG(v.r.speed)    AS avg_speed,
-       MAX(v.r.speed)    AS max_speed
-FROM v JOIN w
-  ON v.r.deviceId = w.r.deviceId AND v.r.ts = w.r.ts
-WHERE w.r.cond IS NOT NULL
-GROUP BY w.r.cond
+-- weather record share device and event time.  The tables hold each record id once.
+SELECT w.weatherCondition  AS weatherCondition,
+       COUNT(*)            AS readings,
+       AVG(v.speed)        AS avg_speed,
+       MAX(v.speed)        AS max_speed
+FROM vehicle_data v JOIN weather_data w
+  ON v.deviceId = w.deviceId AND v.`timestamp` = w.`timestamp`
+WHERE w.weatherCondition IS NOT NULL
+GROUP BY w.weatherCondition

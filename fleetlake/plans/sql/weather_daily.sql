@@ -1,16 +1,11 @@
--- Daily (UTC) weather statistics per condition, one record per id.
-WITH w AS (
-  SELECT id, MIN(named_struct('ts', `timestamp`, 'cond', weatherCondition,
-                              'temperature', temperature, 'precipitation', precipitation)) AS r
-  FROM weather_data WHERE id IS NOT NULL GROUP BY id
-)
-SELECT to_date(r.ts)          AS day,
-       r.cond                 AS weatherCondition,
-       COUNT(*)               AS readings,
-       AVG(r.temperature)     AS avg_temperature,
-       MIN(r.temperature)     AS min_temperature,
-       MAX(r.temperature)     AS max_temperature,
-       SUM(r.precipitation)   AS total_precipitation
-FROM w
-WHERE r.ts IS NOT NULL AND r.cond IS NOT NULL
-GROUP BY to_date(r.ts), r.cond
+-- Daily (UTC) weather statistics per condition.  The table holds each record id once.
+SELECT to_date(`timestamp`)  AS day,
+       weatherCondition,
+       COUNT(*)              AS readings,
+       AVG(temperature)      AS avg_temperature,
+       MIN(temperature)      AS min_temperature,
+       MAX(temperature)      AS max_temperature,
+       SUM(precipitation)    AS total_precipitation
+FROM weather_data
+WHERE `timestamp` IS NOT NULL AND weatherCondition IS NOT NULL
+GROUP BY to_date(`timestamp`), weatherCondition

@@ -8,15 +8,17 @@ shared root, and returns the resulting table.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import feeds
 from fleetlake.operators import approx, encode, log_audit, search, telemetry
 from fleetlake.plans import warehouse
-from fleetlake.plans.feed_jobs import land_feeds
-from fleetlake.session import run_folder, use_rocksdb_state, use_utc
+from fleetlake.plans.feed_jobs import distinct_feeds, land_feeds
+from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.topic_log import FileLog, table_log
 from fleetlake.streaming import ingest as ing
@@ -25,82 +27,76 @@ from fleetlake.streaming import stateful
 BOUNDED = ing.BOUNDED
 
 
-def _run_upsert(spark: SparkSession, sf_dir: str, build, key: list[str], purpose: str,
-                topics: list[str] | None = None) -> DataFrame:
-    use_utc(spark)
-    use_rocksdb_state(spark)
-    folder = run_folder(spark, purpose)
-    updates = build(table_log(sf_dir).stream(spark, topics))
-    q = stateful.upsert_stream(updates, f"{folder}/table", f"{folder}/checkpoint", BOUNDED, name=purpose)
-    ing.await_all([q])
-    return stateful.current_state(spark, f"{folder}/table", key).select(*updates.columns)
-
-
 def stream_dedup_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every feed de-duplicated by record id as it streams in, with copy counts."""
-    return _run_upsert(spark, sf_dir, stateful.first_copies, ["topic", "id"], "dedup")
+    """Every feed landed once per record id as it streams in, with copy counts."""
+    tables = distinct_feeds(spark, sf_dir, feeds.ALL_FEEDS, "dedup")
+    parts = [
+        table.select(F.lit(feed.topic).alias("topic"), "id", "deviceId", "timestamp", "copies")
+        for feed, table in zip(feeds.ALL_FEEDS, tables, strict=True)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def device_window_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per vehicle and 5-minute window: readings, average and top speed."""
-    return _run_upsert(spark, sf_dir, stateful.device_window_stats, ["deviceId", "window_start"],
-                       "device-windows", [feeds.VEHICLE.topic])
+    return stateful.device_window_stats(*distinct_feeds(spark, sf_dir, (feeds.VEHICLE,), "device-windows"))
 
 
 def weather_window_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per 15-minute window sliding by 5 minutes and weather condition."""
-    return _run_upsert(spark, sf_dir, stateful.weather_window_stats, ["window_start", "weatherCondition"],
-                       "weather-windows", [feeds.WEATHER.topic])
+    return stateful.weather_window_stats(*distinct_feeds(spark, sf_dir, (feeds.WEATHER,), "weather-windows"))
 
 
 def incident_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly active reports and distinct incidents per incident type."""
-    parts = _run_upsert(spark, sf_dir, stateful.incident_window_parts,
-                        ["window_start", "incidentType", "incident_key", "no_incident"],
-                        "incident-windows", [feeds.EMERGENCY.topic])
-    return stateful.incident_window_view(parts)
+    return stateful.incident_window_counts(*distinct_feeds(spark, sf_dir, (feeds.EMERGENCY,), "incident-windows"))
 
 
 def incident_current_status(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Incident table upserted from the emergency stream."""
-    return _run_upsert(spark, sf_dir, stateful.incident_status, ["incidentId"], "incidents",
-                       [feeds.EMERGENCY.topic])
+    """Current status of every incident in the emergency stream."""
+    return stateful.incident_status(*distinct_feeds(spark, sf_dir, (feeds.EMERGENCY,), "incidents"))
 
 
 def device_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Device state table upserted from the vehicle stream."""
-    return _run_upsert(spark, sf_dir, stateful.device_state, ["deviceId"], "device-state", [feeds.VEHICLE.topic])
+    """Latest state of every vehicle in the vehicle stream."""
+    return stateful.device_state(*distinct_feeds(spark, sf_dir, (feeds.VEHICLE,), "device-state"))
+
+
+def device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Activity sessions in the vehicle stream, split by silences over 10 minutes."""
+    return telemetry.device_sessions(*distinct_feeds(spark, sf_dir, (feeds.VEHICLE,), "sessions"))
 
 
 def speed_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vehicle and GPS streams paired per tick; how far the two speeds disagree."""
-    ticks = _run_upsert(spark, sf_dir, stateful.tick_speeds, ["deviceId", "timestamp"], "speed-pairs",
-                        [feeds.VEHICLE.topic, feeds.GPS.topic])
-    return stateful.speed_disagreement(ticks)
+    return telemetry.speed_pairs(*distinct_feeds(spark, sf_dir, (feeds.VEHICLE, feeds.GPS), "speed-pairs"))
+
+
+def answer_stream(questions: DataFrame, corpus: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Search a fixed corpus for a stream of questions; the best five documents go to ``<folder>/results``.
+
+    Started again with the same folder, it goes on after the last question it answered.
+    """
+    scored = search.store_scores(corpus, f"{folder}/index")
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        found = search.search(batch, corpus, scored=scored)
+        found.write.mode("overwrite").parquet(f"{folder}/results/batch_id={batch_id}")
+
+    writer = questions.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(answer)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def research_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Questions read as a stream, searched against the fixed corpus, top five appended per batch."""
     use_utc(spark)
     folder = run_folder(spark, "research-stream")
-    corpus = read_table(spark, sf_dir, "corpus_docs")
-    # corpus statistics and per-term scores are computed once and stored
-    search.scored_postings(corpus).write.mode("overwrite").parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
     questions = (
         spark.readStream.schema(read_table(spark, sf_dir, "research_questions").schema)
         .option("pathGlobFilter", "research_questions.parquet")
         .parquet(sf_dir)
     )
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        search.search(batch, corpus, scored=scored).write.mode("overwrite").parquet(
-            f"{folder}/results/batch_id={batch_id}"
-        )
-
-    q = (questions.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-         .foreachBatch(answer).trigger(**BOUNDED).start())
-    ing.await_all([q])
+    ing.await_all([answer_stream(questions, read_table(spark, sf_dir, "corpus_docs"), folder, BOUNDED)])
     return spark.read.parquet(f"{folder}/results").select("question_id", "rank", "doc_id", "score")
 
 

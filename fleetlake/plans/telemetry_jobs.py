@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake import feeds
 from fleetlake.operators import log_audit, telemetry, trips
 from fleetlake.operators.decode import feed_records, feed_records_sql
-from fleetlake.session import use_utc
+from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.topic_log import table_log
 
@@ -57,18 +57,6 @@ def stop_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return telemetry.stop_detection(_log(spark, sf_dir, [feeds.VEHICLE.topic]))
 
 
-def device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Vehicle activity sessions split by silences over 10 minutes."""
-    log = _log(spark, sf_dir, [feeds.VEHICLE.topic])
-    return telemetry.device_sessions(feed_records(log, feeds.VEHICLE))
-
-
-def speed_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Vehicle versus GPS speed of each tick."""
-    log = _log(spark, sf_dir, [feeds.VEHICLE.topic, feeds.GPS.topic])
-    return telemetry.speed_pairs(feed_records(log, feeds.VEHICLE), feed_records(log, feeds.GPS))
-
-
 def incident_nearby_vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Other vehicles within 1 km and 10 minutes of each active incident report."""
     return telemetry.incident_nearby_vehicles(_log(spark, sf_dir, [feeds.VEHICLE.topic, feeds.EMERGENCY.topic]))
@@ -140,8 +128,10 @@ def trip_until_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trip_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fleet's timed tracks, cut at first arrival."""
-    return trips.rebuild(*_trip_inputs(spark, sf_dir))
+    """The fleet's timed tracks, cut at first arrival and written as a table."""
+    folder = run_folder(spark, "tracks")
+    trips.rebuild(*_trip_inputs(spark, sf_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def route_interpolate(spark: SparkSession, sf_dir: str) -> DataFrame:

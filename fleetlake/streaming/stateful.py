@@ -1,28 +1,23 @@
-"""Stateful streaming jobs: de-duplication, event-time windows and keyed upserts.
-
-Results that must count every record "however late it arrives" cannot let a
-watermark close windows or evict keys, so these queries aggregate in *update*
-mode: Spark's state store (use RocksDB on a cluster) keeps one row per key and
-each micro-batch emits only the keys it changed.  Those changes go to a
-changelog table through ``foreachBatch``: batch ``n`` is written to
-``<table>/batch_id=n`` in overwrite mode, so a replayed batch rewrites the same
-files and changes nothing.  The table's current state is, per key, the row of
-the latest batch (``current_state``).  Appends per batch are proportional to
-the keys changed, not to the table.
+"""De-duplicated feed tables that streams keep up to date, and the tables built on them.
+
+A redelivered copy may be read before the copy that stands first in the log, and
+copies come however late, so no watermark may close an id.  The streams
+therefore aggregate in *update* mode: the state store keeps one row per id
+and each micro-batch emits only the ids it changed.  Those go to a changelog
+table through ``foreachBatch``: batch ``n`` is written to ``<table>/batch_id=n``
+in overwrite mode, so a replayed batch rewrites the same files and changes
+nothing.  The table's current state is, per key, the row of the latest batch.
+
+Window statistics and the incident and device tables aggregate that state, so a
+late record counts in them and an earlier copy takes the place of a later one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake import feeds
-from fleetlake.feeds import Feed
-from fleetlake.operators.decode import decode_feed
-
-WINDOW_KEYS = ("window_start", "window_end")
-
 
 def changelog_writer(table: str):
     """foreachBatch function that writes each batch's changed rows idempotently."""
@@ -56,129 +51,66 @@ def current_state(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
     return log.groupBy(*key).agg(latest.alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _records(envelopes: DataFrame, feed: Feed) -> DataFrame:
-    return decode_feed(envelopes.where(F.col("topic") == feed.topic), feed)
-
-
-def first_copies(envelopes: DataFrame) -> DataFrame:
-    """Update-mode aggregation: one row per (topic, id), fields of the earliest copy, copy count."""
-    dec = decode_feed(envelopes, feeds.COMMON, keep=["topic", "log_time", "partition_id", "log_offset"])
-    dec = dec.where(F.col("id").isNotNull())
-    pick = F.min_by(F.struct("deviceId", "timestamp"), F.struct("log_time", "partition_id", "log_offset"))
-    return dec.groupBy("topic", "id").agg(pick.alias("_f"), F.count(F.lit(1)).alias("copies")).select(
-        "topic", "id", F.col("_f.deviceId").alias("deviceId"), F.col("_f.timestamp").alias("timestamp"), "copies"
-    )
-
-
-def distinct_records(envelopes: DataFrame, feed: Feed) -> DataFrame:
-    """Records of one feed, each id once (state keeps every id seen, so late copies never re-enter)."""
-    return _records(envelopes, feed).where(F.col("id").isNotNull()).dropDuplicates(["id"])
-
-
-def _window_cols(w: Column) -> list[Column]:
-    return [w.start.alias("window_start"), w.end.alias("window_end")]
-
-
-def device_window_stats(envelopes: DataFrame, minutes: int = 5) -> DataFrame:
-    recs = distinct_records(envelopes, feeds.VEHICLE).where(
-        F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
-    )
-    w = F.window("timestamp", f"{minutes} minutes")
-    return recs.groupBy("deviceId", w.alias("w")).agg(
+def device_window_stats(vehicle: DataFrame, minutes: int = 5) -> DataFrame:
+    """Readings, average and top speed per vehicle and window."""
+    records = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    return records.groupBy("deviceId", F.window("timestamp", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed")
-    ).select("deviceId", *_window_cols(F.col("w")), "readings", "avg_speed", "max_speed")
+    ).select("deviceId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+             "readings", "avg_speed", "max_speed")
 
 
-def weather_window_stats(envelopes: DataFrame, minutes: int = 15, slide: int = 5) -> DataFrame:
-    recs = distinct_records(envelopes, feeds.WEATHER).where(
-        F.col("timestamp").isNotNull() & F.col("weatherCondition").isNotNull()
-    )
-    w = F.window("timestamp", f"{minutes} minutes", f"{slide} minutes")
-    return recs.groupBy(w.alias("w"), "weatherCondition").agg(
+def weather_window_stats(weather: DataFrame, minutes: int = 15, slide: int = 5) -> DataFrame:
+    """Weather statistics per sliding window and condition."""
+    records = weather.where(F.col("timestamp").isNotNull() & F.col("weatherCondition").isNotNull())
+    window = F.window("timestamp", f"{minutes} minutes", f"{slide} minutes")
+    return records.groupBy(window.alias("w"), "weatherCondition").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("temperature").alias("avg_temperature"),
         F.max("precipitation").alias("max_precipitation"),
         F.avg("airQualityIndex").alias("avg_air_quality"),
-    ).select(*_window_cols(F.col("w")), "weatherCondition", "readings", "avg_temperature",
-             "max_precipitation", "avg_air_quality")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "weatherCondition",
+             "readings", "avg_temperature", "max_precipitation", "avg_air_quality")
 
 
-def incident_window_parts(envelopes: DataFrame) -> DataFrame:
-    """Hourly active reports per (window, type, incident); the second level counts incidents."""
-    recs = distinct_records(envelopes, feeds.EMERGENCY).where(
-        F.col("timestamp").isNotNull() & (F.col("incidentStatus") == "Active")
-        & F.col("incidentType").isNotNull() & (F.col("incidentType") != "None")
-    )
-    w = F.window("timestamp", "1 hour")
-    return recs.groupBy(w.start.alias("window_start"), "incidentType",
-                        F.coalesce(F.col("incidentId"), F.lit("")).alias("incident_key"),
-                        F.col("incidentId").isNull().alias("no_incident")).agg(
-        F.count(F.lit(1)).alias("reports")
-    )
-
-
-def incident_window_view(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("window_start", "incidentType").agg(
-        F.sum("reports").cast("long").alias("reports"),
-        F.count_if(~F.col("no_incident")).alias("incidents"),
+def incident_window_counts(emergency: DataFrame) -> DataFrame:
+    """Active reports and distinct incidents per hour and incident type."""
+    records = emergency.where(
+        F.col("timestamp").isNotNull() & (F.col("incidentStatus") == "Active") & (F.col("incidentType") != "None")
     )
+    return records.groupBy(F.window("timestamp", "1 hour").alias("w"), "incidentType").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("incidentId").alias("incidents")
+    ).select(F.col("w.start").alias("window_start"), "incidentType", "reports", "incidents")
 
 
-def incident_status(envelopes: DataFrame) -> DataFrame:
-    """Update-mode aggregation per incidentId: current report, first and last time, report count."""
-    recs = distinct_records(envelopes, feeds.EMERGENCY).where(
-        F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & (F.col("incidentType") != "None")
+def incident_status(emergency: DataFrame) -> DataFrame:
+    """Per incident its current report (the latest, then a resolved one, then the smallest id), times and reports."""
+    records = emergency.where(
+        F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull() & ~F.col("incidentType").eqNullSafe("None")
     )
     order = F.struct(
         (-F.unix_micros("timestamp")).alias("t"),
         F.when(F.col("incidentStatus") == "Resolved", 0).otherwise(1).alias("r"),
         F.col("id").alias("id"),
     )
-    cur = F.min_by(F.struct("incidentType", "severity", F.col("incidentStatus").alias("status")), order)
-    return recs.groupBy("incidentId").agg(
-        cur.alias("_c"),
+    current = F.min_by(F.struct("incidentType", "severity", F.col("incidentStatus").alias("status")), order)
+    return records.groupBy("incidentId").agg(
+        current.alias("c"),
         F.min("timestamp").alias("first_reported"),
         F.max("timestamp").alias("last_update"),
         F.count(F.lit(1)).alias("reports"),
-    ).select("incidentId", "_c.incidentType", "_c.severity", "_c.status", "first_reported", "last_update", "reports")
+    ).select("incidentId", "c.incidentType", "c.severity", "c.status", "first_reported", "last_update", "reports")
 
 
-def device_state(envelopes: DataFrame) -> DataFrame:
-    """Update-mode aggregation per device: latest record (ties by smallest id) and reading count."""
-    recs = distinct_records(envelopes, feeds.VEHICLE).where(
-        F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
-    )
+def device_state(vehicle: DataFrame) -> DataFrame:
+    """Per vehicle its latest record (ties by smallest id) and the number of readings."""
+    records = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
     order = F.struct((-F.unix_micros("timestamp")).alias("t"), F.col("id").alias("id"))
     latest = F.min_by(
         F.struct(F.col("timestamp").alias("last_time"), F.col("location.latitude").alias("latitude"),
                  F.col("location.longitude").alias("longitude"), "speed", "make", "model"),
         order,
     )
-    return recs.groupBy("deviceId").agg(latest.alias("_l"), F.count(F.lit(1)).alias("readings")).select(
-        "deviceId", "_l.last_time", "_l.latitude", "_l.longitude", "_l.speed", "_l.make", "_l.model", "readings"
-    )
-
-
-def tick_speeds(envelopes: DataFrame) -> DataFrame:
-    """Update-mode aggregation per (deviceId, timestamp): the vehicle and the GPS record with the
-    smallest id, each as (id, speed).
-
-    Pairing the two feeds as one keyed aggregation over their union, instead of
-    a stream-stream join, keeps one small state row per tick and lets either
-    side arrive arbitrarily late.
-    """
-    def side(feed: Feed) -> DataFrame:
-        recs = distinct_records(envelopes, feed).where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-        return recs.select("deviceId", "timestamp", F.lit(feed.name).alias("side"), "id", "speed")
-
-    both = side(feeds.VEHICLE).unionByName(side(feeds.GPS))
-    pick = {s: F.min(F.when(F.col("side") == s, F.struct("id", "speed"))) for s in ("vehicle", "gps")}
-    return both.groupBy("deviceId", "timestamp").agg(pick["vehicle"].alias("v"), pick["gps"].alias("g"))
-
-
-def speed_disagreement(ticks: DataFrame) -> DataFrame:
-    """Ticks where both speeds are known, with their absolute difference."""
-    return ticks.where(F.col("v.speed").isNotNull() & F.col("g.speed").isNotNull()).select(
-        "deviceId", "timestamp", F.col("v.speed").alias("vehicle_speed"), F.col("g.speed").alias("gps_speed"),
-        F.abs(F.col("v.speed") - F.col("g.speed")).alias("abs_diff"),
+    return records.groupBy("deviceId").agg(latest.alias("l"), F.count(F.lit(1)).alias("readings")).select(
+        "deviceId", "l.last_time", "l.latitude", "l.longitude", "l.speed", "l.make", "l.model", "readings"
     )
