@@ -9,7 +9,7 @@ levels and a matching share of its highest one, so a count of a million costs
 twenty streams of points and not a million.
 
 Texts that share a band of components are compared by their full multisets.
-Within a band only two centres are compared with each member, and members that
+Within a band only a few centres are compared with each member, and members that
 differ from one are told apart by longer keys, so no group yields all its pairs.
 """
 
@@ -34,9 +34,12 @@ BAND_ROWS = 5
 #: Longer keys that a member gets when it does not resemble the centre of its band.  Texts under the
 #: similarity share one in three of them at most, so fewer than three make sure that crowds shrink.
 REFINEMENTS = 2
+#: Members of a band that its others are compared with at first.
+CENTRES = 2
 _BLOCK_BYTES = 2 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_SKETCH = "doc_id long, content_a long, content_b long, bands array<long>"
+_SKETCH = "doc_id long, content_a long, content_b long, n_shingles long, bands array<long>"
+_COMPARED = "a long, b long, class_a long, class_b long, similarity double"
 
 
 def shingles_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -111,16 +114,18 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(BAND_ROWS):
                 bands = mix(bands + signatures[:, k::BAND_ROWS] + _GOLDEN)
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-            filled = np.bincount(rows, minlength=n_rows) > 0
+            sizes = np.bincount(rows, counts, n_rows).astype(np.int64)
+            filled = sizes > 0
             ends = np.concatenate([[0], np.cumsum(np.where(filled, BANDS, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(block.first, n_rows),
                     pa.array(digests[0].view(np.int64)),
                     pa.array(digests[1].view(np.int64)),
+                    pa.array(sizes),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[filled].ravel().view(np.int64))),
                 ],
-                names=["doc_id", "content_a", "content_b", "bands"],
+                names=["doc_id", "content_a", "content_b", "n_shingles", "bands"],
             )
 
 
@@ -152,22 +157,34 @@ def multiset_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch.column(2), batch.column(3), strict=True)
+        pairs = zip(batch.column(4), batch.column(5), strict=True)
         values = [multiset_similarity(*(np.frombuffer(x.as_buffer(), np.uint32) for x in pair)) for pair in pairs]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(values, pa.float64())], names=["a", "b", "similarity"]
+            [*batch.columns[:4], pa.array(values, pa.float64())], names=["a", "b", "class_a", "class_b", "similarity"]
         )
 
 
+def _merged_classes(links: DataFrame) -> DataFrame:
+    """A smaller class ``node, component`` for classes that ``a, b`` links connect, two links away at most.
+
+    That is enough for the few links of later turns: connected classes that stay apart
+    cost more comparisons, but no result.
+    """
+    both = links.selectExpr("a node", "b other").unionAll(links.selectExpr("b", "a"))
+    near = both.groupBy("node").agg(F.least("node", F.min("other")).alias("near"))
+    return near.join(near.selectExpr("node near", "near component"), "near").select("node", "component")
+
+
 def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: float, folder: str) -> DataFrame:
     """Classes ``node, component`` of documents that verified links hold together; others have no row.
 
-    Takes texts and band lists by id.  A band's members are compared with its
-    two centres, which differ from band to band.  Those that do not resemble one
-    meet again under longer keys, made of the band and one of the next ones, as long
-    as a key still brings different classes together: similar texts share many
-    such keys, others hardly any, so crowded bands fall apart without comparing
-    all their pairs.  It ends when no key is left.
+    Takes texts by id, and their band lists with the numbers of shingles.  A band's
+    members are compared with its centres, which differ from band to band.  Other members
+    that do not resemble all centres meet again under longer keys, made of the band and
+    one of the next ones, as long as a key still brings different classes together:
+    similar texts share many such keys, others hardly any, so crowded bands fall apart
+    without comparing all their pairs.  Each turn has fewer members left and takes twice
+    as many centres, until no key is left.
     """
     spark = documents.sparkSession
 
@@ -175,49 +192,62 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
         mixed = keys.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b")
         return keys.join(mixed.select("key"), "key", "left_semi")
 
-    bands = signed.select("doc_id", F.col("doc_id").alias("class"), F.posexplode("bands").alias("at", "key"))
+    bands = signed.select("doc_id", F.col("doc_id").alias("class"), "n_shingles", F.posexplode("bands").alias("at", "key"))
     crowded(bands).write.parquet(f"{folder}/open-0")
     wanted = spark.read.parquet(f"{folder}/open-0").select(F.col("doc_id").alias("wanted")).distinct()
     texts = documents.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
     texts.mapInArrow(_multisets, "doc_id long, shingles binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     later = [F.pmod(F.col("at") + k, F.lit(BANDS)).cast("int") for k in range(1, REFINEMENTS + 1)]
+    # Weighted sets whose sizes differ by more than this can't reach the similarity.
+    comparable = F.least("n_shingles", "centre_shingles") >= F.greatest("n_shingles", "centre_shingles") * min_similarity
     done = []
     while True:
         still_open = spark.read.parquet(f"{folder}/open-{len(done)}")
-        draw = F.struct(F.xxhash64("doc_id", "key"), "doc_id")
-        half = F.pmod(F.xxhash64("doc_id", "key"), F.lit(2))
+        draw = F.xxhash64("doc_id", "key")
         centres = (
-            still_open.groupBy("key", half.alias("half"))
-            .agg(F.min_by("doc_id", draw).alias("centre"), F.min_by("class", draw).alias("centre_class"))
-            .drop("half")
+            still_open.groupBy("key", F.pmod(draw, F.lit(CENTRES << len(done))).alias("part"))
+            .agg(F.min_by(F.struct("doc_id", "class", "n_shingles"), F.struct(draw, "doc_id")).alias("c"))
+            .selectExpr("key", "c.doc_id centre", "c.class centre_class", "c.n_shingles centre_shingles")
         )
+        # A centre has met all members of its key and need not meet them again.
+        chosen = centres.select("key", F.col("centre").alias("doc_id"))
         met = still_open.join(centres, "key").where("doc_id <> centre")
         ends = [F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")]
-        pairs = met.where("class <> centre_class").select(*ends).distinct()
+        of_ends = [F.when(F.col("doc_id") < F.col("centre"), F.col(x)).otherwise(F.col(y)) for x, y in (("class", "centre_class"), ("centre_class", "class"))]
+        pairs = (
+            met.where((F.col("class") != F.col("centre_class")) & comparable)
+            .select(*ends, of_ends[0].alias("class_a"), of_ends[1].alias("class_b"))
+            .distinct()
+        )
         if done:
             pairs = pairs.join(spark.read.parquet(*done), ["a", "b"], "left_anti")
         done.append(f"{folder}/compared-{len(done)}")
         (
             pairs.join(sets.selectExpr("doc_id a", "shingles of_a"), "a")
             .join(sets.selectExpr("doc_id b", "shingles of_b"), "b")
-            .select("a", "b", "of_a", "of_b")
-            .mapInArrow(_compared, "a long, b long, similarity double")
+            .select("a", "b", "class_a", "class_b", "of_a", "of_b")
+            .mapInArrow(_compared, _COMPARED)
             .write.parquet(done[-1])
         )
-        similar = spark.read.parquet(*done).where(F.col("similarity") >= min_similarity).select("a", "b")
-        classes = connected_components(similar)
+        alike = F.col("similarity") >= min_similarity
+        similar = spark.read.parquet(*done).where(alike).select("a", "b")
+        links = spark.read.parquet(done[-1]).where(alike).selectExpr("class_a a", "class_b b")
+        merged = connected_components(links) if len(done) == 1 else _merged_classes(links)
         refined = (
-            met.select("doc_id", "key", "at", *ends)
+            met.select("doc_id", "class", "n_shingles", "key", "at", *ends)
             .join(similar, ["a", "b"], "left_anti")
+            .select("doc_id", "class", "n_shingles", "key", "at")
+            .distinct()
+            .join(chosen, ["key", "doc_id"], "left_anti")
+            .join(merged, F.col("class") == F.col("node"), "left")
             .join(signed.select("doc_id", "bands"), "doc_id")
-            .join(classes, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("component", "doc_id").alias("class"), "key", "bands", F.explode(F.array(*later)).alias("at"))
-            .select("doc_id", "class", "at", F.xxhash64("key", F.col("bands")[F.col("at")]).alias("key"))
+            .select("doc_id", F.coalesce("component", "class").alias("class"), "n_shingles", "key", "bands", F.explode(F.array(*later)).alias("at"))
+            .select("doc_id", "class", "n_shingles", "at", F.xxhash64("key", F.col("bands")[F.col("at")]).alias("key"))
         )
         crowded(refined).write.parquet(f"{folder}/open-{len(done)}")
         if not spark.read.parquet(f"{folder}/open-{len(done)}").limit(1).count():
-            return classes
+            return connected_components(similar)
 
 
 def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -236,10 +266,10 @@ def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIM
     texts.mapInArrow(_sketches, _SKETCH).write.parquet(f"{folder}/sketches")
     sketches = spark.read.schema(_SKETCH).parquet(f"{folder}/sketches")
     content = ["content_a", "content_b"]
-    firsts = sketches.groupBy(*content).agg(F.min("doc_id").alias("copy_of"), F.first("bands").alias("bands"))
+    firsts = sketches.groupBy(*content).agg(F.min("doc_id").alias("copy_of"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     firsts.write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts")
-    signed = firsts.select(F.col("copy_of").alias("doc_id"), "bands")
+    signed = firsts.select(F.col("copy_of").alias("doc_id"), "n_shingles", "bands")
     labels = similar_classes(texts, signed, min_similarity, folder)
     return (
         sketches.select("doc_id", *content)
