@@ -180,9 +180,8 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
 
     Takes texts by id, and their band lists with the numbers of shingles.  A band's
     members are compared with its centres, which differ from band to band.  Other members
-    that do not resemble all centres meet again under longer keys, made of the band and
-    one of the next ones, as long as a key still brings different classes together:
-    similar texts share many such keys, others hardly any, so crowded bands fall apart
+    meet again under longer keys, made of the band and one of the next ones, as long as
+    a key still brings different classes together: similar texts share many such keys, others hardly any, so crowded bands fall apart
     without comparing all their pairs.  Each turn has fewer members left and takes twice
     as many centres, until no key is left.
     """
@@ -212,14 +211,14 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
         )
         # A centre has met all members of its key and need not meet them again.
         chosen = centres.select("key", F.col("centre").alias("doc_id"))
-        met = still_open.join(centres, "key").where("doc_id <> centre")
-        ends = [F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")]
-        of_ends = [F.when(F.col("doc_id") < F.col("centre"), F.col(x)).otherwise(F.col(y)) for x, y in (("class", "centre_class"), ("centre_class", "class"))]
-        pairs = (
-            met.where((F.col("class") != F.col("centre_class")) & comparable)
-            .select(*ends, of_ends[0].alias("class_a"), of_ends[1].alias("class_b"))
-            .distinct()
-        )
+        met = still_open.join(centres, "key").where((F.col("class") != F.col("centre_class")) & comparable)
+        first = F.col("doc_id") < F.col("centre")
+        pairs = met.select(
+            F.least("doc_id", "centre").alias("a"),
+            F.greatest("doc_id", "centre").alias("b"),
+            F.when(first, F.col("class")).otherwise(F.col("centre_class")).alias("class_a"),
+            F.when(first, F.col("centre_class")).otherwise(F.col("class")).alias("class_b"),
+        ).distinct()
         if done:
             pairs = pairs.join(spark.read.parquet(*done), ["a", "b"], "left_anti")
         done.append(f"{folder}/compared-{len(done)}")
@@ -231,15 +230,10 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
             .write.parquet(done[-1])
         )
         alike = F.col("similarity") >= min_similarity
-        similar = spark.read.parquet(*done).where(alike).select("a", "b")
         links = spark.read.parquet(done[-1]).where(alike).selectExpr("class_a a", "class_b b")
         merged = connected_components(links) if len(done) == 1 else _merged_classes(links)
         refined = (
-            met.select("doc_id", "class", "n_shingles", "key", "at", *ends)
-            .join(similar, ["a", "b"], "left_anti")
-            .select("doc_id", "class", "n_shingles", "key", "at")
-            .distinct()
-            .join(chosen, ["key", "doc_id"], "left_anti")
+            still_open.join(chosen, ["key", "doc_id"], "left_anti")
             .join(merged, F.col("class") == F.col("node"), "left")
             .join(signed.select("doc_id", "bands"), "doc_id")
             .select("doc_id", F.coalesce("component", "class").alias("class"), "n_shingles", "key", "bands", F.explode(F.array(*later)).alias("at"))
@@ -247,7 +241,7 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
         )
         crowded(refined).write.parquet(f"{folder}/open-{len(done)}")
         if not spark.read.parquet(f"{folder}/open-{len(done)}").limit(1).count():
-            return connected_components(similar)
+            return connected_components(spark.read.parquet(*done).where(alike).select("a", "b"))
 
 
 def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
