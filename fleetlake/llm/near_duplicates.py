@@ -9,8 +9,8 @@ levels and a matching share of its highest one, so a count of a million costs
 twenty streams of points and not a million.
 
 Texts that share a band of components are compared by their full multisets.
-Within a band only a few centres are compared with each member, and members that
-differ from one are told apart by longer keys, so no group yields all its pairs.
+Within a band only a few centres are compared with each member, and the other members
+are told apart by longer keys, so no group yields all its pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
-#: Longer keys that a member gets when it does not resemble the centre of its band.  Texts under the
+#: Longer keys that a member gets when it is no centre of its band.  Texts under the
 #: similarity share one in three of them at most, so fewer than three make sure that crowds shrink.
 REFINEMENTS = 2
 #: Members of a band that its others are compared with at first.
