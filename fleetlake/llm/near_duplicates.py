@@ -8,9 +8,11 @@ levels that double in height: a shingle takes part with the whole of its lower
 levels and a matching share of its highest one, so a count of a million costs
 twenty streams of points and not a million.
 
-Texts that share a band of components are compared by their full multisets.
-Within a band only a few centres are compared with each member, and the other members
-are told apart by longer keys, so no group yields all its pairs.
+Texts that share a band of components are compared by their full multisets: first
+each member of a band with a few centres, which joins large groups of near copies.
+Members that this leaves in different classes meet again by their rarest shingles.
+Two texts can only reach the similarity if they share one of these, so no link is
+missed, and what a whole crowd has in common brings no pairs together.
 """
 
 from __future__ import annotations
@@ -31,15 +33,15 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
-#: Longer keys that a member gets when it is no centre of its band.  Texts under the
-#: similarity share one in three of them at most, so fewer than three make sure that crowds shrink.
-REFINEMENTS = 2
 #: Members of a band that its others are compared with at first.
 CENTRES = 2
+#: Size of the table of shingle frequencies, as a power of two.
+FREQUENCY_BITS = 20
 _BLOCK_BYTES = 2 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH = "doc_id long, content_a long, content_b long, n_shingles long, bands array<long>"
-_COMPARED = "a long, b long, class_a long, class_b long, similarity double"
+_COMPARED = "a long, b long, similarity double"
+_RARE = "doc_id long, class long, size int, at int, token long"
 
 
 def shingles_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -157,33 +159,116 @@ def multiset_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch.column(4), batch.column(5), strict=True)
+        pairs = zip(batch.column(2), batch.column(3), strict=True)
         values = [multiset_similarity(*(np.frombuffer(x.as_buffer(), np.uint32) for x in pair)) for pair in pairs]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:4], pa.array(values, pa.float64())], names=["a", "b", "class_a", "class_b", "similarity"]
-        )
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(values, pa.float64())], names=["a", "b", "similarity"])
+
+
+def _tokens(shingles: np.ndarray) -> np.ndarray:
+    """A sorted list with repeats as a set: the second occurrence of a shingle is another token than the first."""
+    occurrence = np.arange(len(shingles)) - np.searchsorted(shingles, shingles)
+    return mix((occurrence.astype(np.uint64) << np.uint64(32)) + shingles + _GOLDEN)
 
 
-def _merged_classes(links: DataFrame) -> DataFrame:
-    """A smaller class ``node, component`` for classes that ``a, b`` links connect, two links away at most.
+def _slots(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
-    That is enough for the few links of later turns: connected classes that stay apart
-    cost more comparisons, but no result.
+
+def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << FREQUENCY_BITS, np.int64)
+    for batch in batches:
+        for shingles in batch.column(0):
+            np.add.at(counts, _slots(_tokens(np.frombuffer(shingles.as_buffer(), np.uint32))), 1)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+
+def _rarest(frequencies, min_similarity: float) -> object:
+    """The rarest tokens of each text, of which a similar text shares at least one, with their places in the order of rarity."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.frombuffer(frequencies.value, np.int64)
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            sizes = np.zeros(len(batch), np.int32)
+            for k, shingles in enumerate(batch.column(2)):
+                tokens = _tokens(np.frombuffer(shingles.as_buffer(), np.uint32))
+                sizes[k] = len(tokens)
+                order = np.lexsort((tokens, counts[_slots(tokens)]))
+                found.append(tokens[order[: int(len(tokens) * (1 - min_similarity) + 1e-6) + 1]])
+            lengths = [len(x) for x in found[1:]]
+            rows = np.repeat(np.arange(len(batch)), lengths)
+            places = np.concatenate([np.zeros(0, np.int32), *(np.arange(n, dtype=np.int32) for n in lengths)])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(rows)),
+                    batch.column(1).take(pa.array(rows)),
+                    pa.array(sizes[rows]),
+                    pa.array(places, pa.int32()),
+                    pa.array(np.concatenate(found).view(np.int64)),
+                ],
+                names=["doc_id", "class", "size", "at", "token"],
+            )
+
+    return find
+
+
+def pairs_by_rarest(unsettled: DataFrame, min_similarity: float, folder: str) -> DataFrame:
+    """All pairs ``a, b`` of different classes that may reach the similarity, from ``doc_id, class, shingles`` rows.
+
+    Tokens are put in one order for all texts, rare ones first.  At the first token that
+    two texts share, what is left of each must hold their whole overlap.  In the smaller
+    text that token is among an even shorter part of the rarest ones, so tokens are only
+    joined with those of such parts.  Any order gives the same similar pairs; frequencies
+    that fall into one slot of the table are added up and cost comparisons only.
     """
-    both = links.selectExpr("a node", "b other").unionAll(links.selectExpr("b", "a"))
-    near = both.groupBy("node").agg(F.least("node", F.min("other")).alias("near"))
-    return near.join(near.selectExpr("node near", "near component"), "near").select("node", "component")
+    spark = unsettled.sparkSession
+    table = np.zeros(1 << FREQUENCY_BITS, np.int64)
+    counted = unsettled.select("shingles").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    frequencies = spark.sparkContext.broadcast(table.tobytes())
+    unsettled.select("doc_id", "class", "shingles").mapInArrow(_rarest(frequencies, min_similarity), _RARE).write.parquet(f"{folder}/rarest")
+    rarest = spark.read.schema(_RARE).parquet(f"{folder}/rarest")
+    # Of two classes at least one is not the token's largest, whose members need not meet each other.
+    largest = (
+        rarest.groupBy("token", "class")
+        .agg(F.count("*").alias("n"))
+        .groupBy("token")
+        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("n_classes"))
+        .where("n_classes > 1")
+        .drop("n_classes")
+    )
+    share = min_similarity / (1 + min_similarity)
+    in_short_part = F.col("size") - F.col("at") >= 2 * share * F.col("size") - 1e-6
+    met = rarest.join(largest, "token").withColumn("short", in_short_part)
+    left = met.where("class <> largest").select(
+        "token", F.explode(F.when(F.col("short"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("side"), "doc_id", "class", "size", "at"
+    )
+    right = met.select(
+        "token",
+        F.explode(F.when(F.col("short"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))).alias("side"),
+        F.col("doc_id").alias("other"),
+        F.col("class").alias("other_class"),
+        F.col("size").alias("other_size"),
+        F.col("at").alias("other_at"),
+    )
+    left_over = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    may_reach = left_over >= share * (F.col("size") + F.col("other_size")) - 1e-6
+    return (
+        left.join(right, ["token", "side"])
+        .where((F.col("class") != F.col("other_class")) & may_reach)
+        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+        .distinct()
+    )
 
 
 def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: float, folder: str) -> DataFrame:
     """Classes ``node, component`` of documents that verified links hold together; others have no row.
 
     Takes texts by id, and their band lists with the numbers of shingles.  A band's
-    members are compared with its centres, which differ from band to band.  Other members
-    meet again under longer keys, made of the band and one of the next ones, as long as
-    a key still brings different classes together: similar texts share many such keys, others hardly any, so crowded bands fall apart
-    without comparing all their pairs.  Each turn has fewer members left and takes twice
-    as many centres, until no key is left.
+    members are compared with its centres, which differ from band to band.  Where a band
+    still holds different classes then, its members are compared with all texts that
+    their rarest shingles leave possible.
     """
     spark = documents.sparkSession
 
@@ -191,57 +276,45 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
         mixed = keys.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b")
         return keys.join(mixed.select("key"), "key", "left_semi")
 
-    bands = signed.select("doc_id", F.col("doc_id").alias("class"), "n_shingles", F.posexplode("bands").alias("at", "key"))
-    crowded(bands).write.parquet(f"{folder}/open-0")
-    wanted = spark.read.parquet(f"{folder}/open-0").select(F.col("doc_id").alias("wanted")).distinct()
-    texts = documents.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
-    texts.mapInArrow(_multisets, "doc_id long, shingles binary").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    later = [F.pmod(F.col("at") + k, F.lit(BANDS)).cast("int") for k in range(1, REFINEMENTS + 1)]
-    # Weighted sets whose sizes differ by more than this can't reach the similarity.
-    comparable = F.least("n_shingles", "centre_shingles") >= F.greatest("n_shingles", "centre_shingles") * min_similarity
-    done = []
-    while True:
-        still_open = spark.read.parquet(f"{folder}/open-{len(done)}")
-        draw = F.xxhash64("doc_id", "key")
-        centres = (
-            still_open.groupBy("key", F.pmod(draw, F.lit(CENTRES << len(done))).alias("part"))
-            .agg(F.min_by(F.struct("doc_id", "class", "n_shingles"), F.struct(draw, "doc_id")).alias("c"))
-            .selectExpr("key", "c.doc_id centre", "c.class centre_class", "c.n_shingles centre_shingles")
-        )
-        # A centre has met all members of its key and need not meet them again.
-        chosen = centres.select("key", F.col("centre").alias("doc_id"))
-        met = still_open.join(centres, "key").where((F.col("class") != F.col("centre_class")) & comparable)
-        first = F.col("doc_id") < F.col("centre")
-        pairs = met.select(
-            F.least("doc_id", "centre").alias("a"),
-            F.greatest("doc_id", "centre").alias("b"),
-            F.when(first, F.col("class")).otherwise(F.col("centre_class")).alias("class_a"),
-            F.when(first, F.col("centre_class")).otherwise(F.col("class")).alias("class_b"),
-        ).distinct()
-        if done:
-            pairs = pairs.join(spark.read.parquet(*done), ["a", "b"], "left_anti")
-        done.append(f"{folder}/compared-{len(done)}")
+    def compare(pairs: DataFrame, path: str) -> None:
         (
             pairs.join(sets.selectExpr("doc_id a", "shingles of_a"), "a")
             .join(sets.selectExpr("doc_id b", "shingles of_b"), "b")
-            .select("a", "b", "class_a", "class_b", "of_a", "of_b")
+            .select("a", "b", "of_a", "of_b")
             .mapInArrow(_compared, _COMPARED)
-            .write.parquet(done[-1])
-        )
-        alike = F.col("similarity") >= min_similarity
-        links = spark.read.parquet(done[-1]).where(alike).selectExpr("class_a a", "class_b b")
-        merged = connected_components(links) if len(done) == 1 else _merged_classes(links)
-        refined = (
-            still_open.join(chosen, ["key", "doc_id"], "left_anti")
-            .join(merged, F.col("class") == F.col("node"), "left")
-            .join(signed.select("doc_id", "bands"), "doc_id")
-            .select("doc_id", F.coalesce("component", "class").alias("class"), "n_shingles", "key", "bands", F.explode(F.array(*later)).alias("at"))
-            .select("doc_id", "class", "n_shingles", "at", F.xxhash64("key", F.col("bands")[F.col("at")]).alias("key"))
+            .write.parquet(path)
         )
-        crowded(refined).write.parquet(f"{folder}/open-{len(done)}")
-        if not spark.read.parquet(f"{folder}/open-{len(done)}").limit(1).count():
-            return connected_components(spark.read.parquet(*done).where(alike).select("a", "b"))
+
+    bands = signed.select("doc_id", F.col("doc_id").alias("class"), "n_shingles", F.explode("bands").alias("key"))
+    crowded(bands).write.parquet(f"{folder}/open")
+    still_open = spark.read.parquet(f"{folder}/open")
+    wanted = still_open.select(F.col("doc_id").alias("wanted")).distinct()
+    texts = documents.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
+    texts.mapInArrow(_multisets, "doc_id long, shingles binary").write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    # Weighted sets whose sizes differ by more than this can't reach the similarity.
+    comparable = F.least("n_shingles", "centre_shingles") >= F.greatest("n_shingles", "centre_shingles") * min_similarity
+    draw = F.xxhash64("doc_id", "key")
+    centres = (
+        still_open.groupBy("key", F.pmod(draw, F.lit(CENTRES)).alias("part"))
+        .agg(F.min_by(F.struct("doc_id", "n_shingles"), F.struct(draw, "doc_id")).alias("c"))
+        .selectExpr("key", "c.doc_id centre", "c.n_shingles centre_shingles")
+    )
+    met = still_open.join(centres, "key").where((F.col("doc_id") != F.col("centre")) & comparable)
+    compare(met.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(), f"{folder}/compared-0")
+    alike = F.col("similarity") >= min_similarity
+    merged = connected_components(spark.read.parquet(f"{folder}/compared-0").where(alike).select("a", "b"))
+    # A centre has met all members of its key and need not meet them again.
+    others = (
+        still_open.join(centres.select("key", F.col("centre").alias("doc_id")), ["key", "doc_id"], "left_anti")
+        .join(merged, F.col("doc_id") == F.col("node"), "left")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("class"), "key")
+    )
+    crowded(others).select("doc_id", "class").distinct().join(sets, "doc_id").write.parquet(f"{folder}/unsettled")
+    pairs = pairs_by_rarest(spark.read.parquet(f"{folder}/unsettled"), min_similarity, folder)
+    compare(pairs.join(spark.read.parquet(f"{folder}/compared-0"), ["a", "b"], "left_anti"), f"{folder}/compared-1")
+    compared = spark.read.parquet(f"{folder}/compared-0", f"{folder}/compared-1")
+    return connected_components(compared.where(alike).select("a", "b"))
 
 
 def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

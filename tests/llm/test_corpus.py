@@ -84,6 +84,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert (got[-1], got[-2], got[-3], got[-4]) == (-2, -2, -4, -4)
 
 
+def test_near_duplicates_are_found_in_a_crowd_on_one_template(spark):
+    # Made-up texts: any two are 0.78 alike, and the two of a pair 0.82.
+    rng = random.Random(8)
+    template = words(rng, 350)
+    shared = [words(rng, 12) for _ in range(400)]
+    rows = [(k, f"{template} {shared[k // 2]} {words(rng, 38)}") for k in range(800)]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(table(spark, rows)).collect()}
+    assert got == {k: k - k % 2 for k in range(800)}
+
+
 def test_replaced_words_do_not_hide_benchmark_items(spark):
     rng = random.Random(5)
     item, other = words(rng, 60), words(rng, 60)
