@@ -5,9 +5,10 @@ A payload longer than a chunk becomes a segmented record: the first segment, the
 than one chunk, whatever the size of the page, and long payloads are checked by a
 digest that grows with each chunk.
 
-Archives are written and read by Spark's text source with the archive's own record
-borders as line ends, which works on every file system that Spark reaches.  A
-payload that holds such a border itself is cut in the middle of it.
+Archives are written and read by Spark's text source, which works on every file
+system that Spark reaches.  The version line that opens each record serves as line
+end: no part of it repeats its start, so it is also found where a read buffer ends
+inside it.  A payload that holds such a line itself is cut in the middle of it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 _VERSION = b"WARC/1.1\r\n"
 _END = b"\r\n\r\n"
-_BORDER = _END + _VERSION
 _ORIGIN = re.compile(r"<urn:page:(-?\d+)(?::\d+)?>")
 
 _CHUNKS = (
@@ -43,13 +43,13 @@ def sha1_base32(digest: hashlib._Hash) -> str:
 
 
 def cut_payload(payload: memoryview, chunk_bytes: int = CHUNK_BYTES) -> Iterator[memoryview]:
-    """Chunks of a payload, at least one, none of which makes a record border with the blank line before it."""
+    """Chunks of a payload, at least one, none of which holds a version line or makes one with the line end after it."""
     start = 0
     while True:
         end = min(len(payload), start + chunk_bytes)
-        border = (_END + payload[start:end]).find(_BORDER)
-        if border >= 0:
-            end = start + border + len(b"WARC")
+        version = b"".join((payload[start:end], _END)).find(_VERSION)
+        if version >= 0:
+            end = start + version + len(b"WARC")
         yield payload[start:end]
         start = end
         if start >= len(payload):
@@ -61,11 +61,16 @@ def _header(fields: dict[str, object]) -> bytes:
     return _VERSION + "\r\n".join(lines).encode() + _END
 
 
+def _escaped(url: str) -> str:
+    """A URL for a header line: without blanks and control characters, and not ending like a version line."""
+    return re.sub(r"[\x00-\x20\x7f]|(?<=WARC/1\.)1\Z", lambda m: f"%{ord(m[0]):02X}", url)
+
+
 def records_of(page_id: int, url: str | None, payload: memoryview, refers_to: int | None, date: str, chunk_bytes: int) -> Iterator[bytes]:
     """The records of one page, without the blank lines that end each."""
     shared = {
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else None,
+        "WARC-Target-URI": _escaped(url) if url else None,
         "WARC-Payload-Digest": f"sha1:{sha1_base32(hashlib.sha1(payload))}",
         "Payload-Length": len(payload),
     }
@@ -150,9 +155,12 @@ def _page_id(field: str | None) -> int | None:
 
 
 def parse_record(record: bytes) -> tuple:
-    """One record, with or without its version line and the blank lines after it, as a row of the chunk table."""
-    header, _, rest = record.removeprefix(_VERSION).partition(_END)
+    """One record, from after its version line to the blank lines that end it, as a row of the chunk table."""
+    header, _, rest = record.partition(_END)
     fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n"))
+    length = int(fields["Content-Length"])
+    if len(rest) != length + len(_END) or not rest.endswith(_END):
+        raise ValueError(f"record {fields['WARC-Record-ID']} does not end after its {length} bytes")
     number = int(fields.get("WARC-Segment-Number", 1))
     kind = fields["WARC-Type"]
     last = "WARC-Segment-Number" not in fields or "WARC-Segment-Total-Length" in fields
@@ -164,7 +172,7 @@ def parse_record(record: bytes) -> tuple:
         _page_id(fields.get("WARC-Refers-To")),
         int(fields["Payload-Length"]),
         fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        rest[: int(fields["Content-Length"])],
+        rest[:length],
     )
 
 
@@ -179,7 +187,7 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The chunk table of archives that write_archive made: one row per record or segment."""
-    lines = spark.read.text(folder, lineSep=_BORDER.decode())
+    lines = spark.read.text(folder, lineSep=_VERSION.decode())
     return lines.select(F.col("value").cast("binary")).mapInArrow(_parsed, _CHUNKS)
 
 

@@ -147,6 +147,18 @@ def test_archives_give_payloads_back(spark, tmp_path):
     assert {k: r.refers_to for k, r in got.items() if r.record_type == "revisit"} == {0: 6, 2: 3}
 
 
+def test_archives_keep_every_page_wherever_read_buffers_end(spark, tmp_path):
+    htmls = ["", "a WARC/1.1", "WARC/1.1\r\n", "\r\n\r\n"]
+    pages = spark.createDataFrame([(k, f"http://a/{'b' * (k % 97)}/WARC/1.1", htmls[k % 4]) for k in range(2000)], "page_id long, url string, html string")
+    write_archive(pages, str(tmp_path / "a"))
+    spark.conf.set("io.file.buffer.size", "509")
+    try:
+        got = read_payloads(read_chunks(spark, str(tmp_path / "a"))).select("page_id", "payload_bytes").collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert sorted(map(tuple, got)) == [(k, len(htmls[k % 4])) for k in range(2000)]
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).where(F.lit(False))
     items = spark.createDataFrame([], "item_id long, text string")
