@@ -43,22 +43,13 @@ _SEEDS = "seed long, item_id long, item_at int"
 _OVERLAPS = "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_equal long"
 
 
-def seeds_of(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seeds of every mask with their start positions and texts.
-
-    A text shorter than the span has one seed of all its words, so that only an
-    equal text can share it.
-    """
-    positions, rows = window_rows(bounds, SPAN)
-    seeds = [combined(hashes, mask, SPAN)[positions] for mask in MASKS]
-    starts = [positions] * len(MASKS)
-    texts = [rows] * len(MASKS)
-    sizes = np.diff(bounds)
-    for size in np.unique(sizes[(sizes > 0) & (sizes < SPAN)]):
-        short = np.flatnonzero(sizes == size)
-        seeds.append(combined(hashes, tuple(range(size)), int(size))[bounds[short]])
-        starts.append(bounds[short])
-        texts.append(short)
+def seeds_of(hashes: np.ndarray, bounds: np.ndarray, short_sizes: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of every mask with their start positions and texts, and of all words in windows of the short sizes."""
+    found = []
+    for mask, span in [(m, SPAN) for m in MASKS] + [(tuple(range(n)), n) for n in short_sizes]:
+        positions, rows = window_rows(bounds, span)
+        found.append((combined(hashes, mask, span)[positions], positions, rows))
+    seeds, starts, texts = zip(*found, strict=True)
     return np.concatenate(seeds), np.concatenate(starts), np.concatenate(texts)
 
 
@@ -67,7 +58,13 @@ def _benchmark_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ids = batch.column(0)
         for block in text_blocks(batch.column(1)):
             hashes, bounds = hashed_words(block)
-            seeds, starts, texts = seeds_of(hashes, bounds)
+            sizes = np.diff(bounds)
+            seeds, starts, texts = seeds_of(hashes, bounds, range(1, SPAN))
+            # An item shorter than the span has one seed of all its words; longer ones need no short seeds.
+            first_short = len(MASKS) * int(np.maximum(sizes - SPAN + 1, 0).sum())
+            lengths = np.repeat(np.arange(1, SPAN), [int(np.maximum(sizes - n + 1, 0).sum()) for n in range(1, SPAN)])
+            wanted = np.concatenate([np.ones(first_short, bool), sizes[texts[first_short:]] == lengths])
+            seeds, starts, texts = seeds[wanted], starts[wanted], texts[wanted]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(seeds.view(np.int64)),
@@ -87,7 +84,7 @@ def _item_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(words, pa.binary())], names=["item_id", "item_words"])
 
 
-def _possible_runs(bitmap) -> object:
+def _possible_runs(bitmap, short_sizes: list[int]) -> object:
     """Runs of corpus words whose seeds may be in the benchmark, with margins on both sides."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +94,7 @@ def _possible_runs(bitmap) -> object:
             ids = batch.column(0)
             for block in text_blocks(batch.column(1)):
                 hashes, bounds = hashed_words(block)
-                seeds, starts, texts = seeds_of(hashes, bounds)
+                seeds, starts, texts = seeds_of(hashes, bounds, short_sizes)
                 slots = seeds & mask
                 hit = np.flatnonzero(known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
                 if not len(hit):
@@ -127,17 +124,16 @@ def _possible_runs(bitmap) -> object:
     return find
 
 
-def best_stretch(equal: np.ndarray, min_agreement: float) -> tuple[int, int, int]:
-    """Start, length and agreeing words of the stretch that scores best.
-
-    Agreeing words count for it and others against it, weighted so that a stretch
-    scores above zero just when more than min_agreement of its words agree.
-    """
-    score = np.where(equal, 1 - min_agreement, -min_agreement)
-    sums = np.concatenate([[0.0], np.cumsum(score)])
-    gains = sums - np.minimum.accumulate(sums)
-    end = int(np.argmax(gains))
-    start = int(np.argmin(sums[: end + 1]))
+def longest_stretch(equal: np.ndarray, min_agreement: float) -> tuple[int, int, int]:
+    """Start, length and agreeing words of the longest stretch between two agreeing words in which min_agreement of the words agree."""
+    if not equal.any():
+        return 0, 0, 0
+    sums = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - min_agreement, -min_agreement))])
+    lowest = np.minimum.accumulate(np.where(equal, sums[:-1], np.inf))
+    ends = np.flatnonzero(equal) + 1
+    starts = np.searchsorted(-lowest, -(sums[ends] + 1e-9))
+    k = int(np.argmax(ends - starts))
+    start, end = int(starts[k]), int(ends[k])
     return start, end - start, int(equal[start:end].sum())
 
 
@@ -152,7 +148,7 @@ def _measured(min_words: int, min_agreement: float) -> object:
                 shift = row["shift"]
                 first, last = max(0, -shift), min(len(item), len(document) - shift)
                 equal = item[first:last] == document[first + shift : last + shift]
-                start, size, n_equal = best_stretch(equal, min_agreement)
+                start, size, n_equal = longest_stretch(equal, min_agreement)
                 if size >= min(min_words, len(item)):
                     at = first + start
                     rows.append((row["doc_id"], row["item_id"], row["first_word"] + at + shift, at, size, n_equal))
@@ -188,9 +184,11 @@ def benchmark_overlaps(
     for chunk, bits in chunks:
         bitmap[(chunk - 1) * len(bits) : chunk * len(bits)] = bits
     folder = run_folder(spark, "benchmark-hits")
-    corpus.mapInArrow(_possible_runs(spark.sparkContext.broadcast(bytes(bitmap))), _RUNS).write.parquet(folder)
-    runs = spark.read.schema(_RUNS).parquet(folder)
     words = items.mapInArrow(_item_words, "item_id long, item_words binary").dropDuplicates(["item_id"])
+    n_words = (F.octet_length("item_words") / 8).cast("int").alias("n")
+    short_sizes = [row["n"] for row in words.select(n_words).where((F.col("n") > 0) & (F.col("n") < SPAN)).distinct().collect()]
+    corpus.mapInArrow(_possible_runs(spark.sparkContext.broadcast(bytes(bitmap)), short_sizes), _RUNS).write.parquet(folder)
+    runs = spark.read.schema(_RUNS).parquet(folder)
     places = (
         runs.select("doc_id", "first_word", F.inline("seeds"))
         .join(seeds, "seed")

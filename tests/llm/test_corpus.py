@@ -105,6 +105,16 @@ def test_replaced_words_do_not_hide_benchmark_items(spark):
     assert found == {(1, 7): (90, 60, 60), (2, 7): (0, 60, 58)}
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    rng = random.Random(6)
+    item, short = words(rng, 15).split(), words(rng, 6)
+    rows = [(k, " ".join([words(rng, 40), *item[:k], "zzz", *item[k + 1 :], words(rng, 40)])) for k in range(15)]
+    rows.append((15, f"{words(rng, 40)} {short} {words(rng, 40)}"))
+    items = spark.createDataFrame([(1, " ".join(item)), (2, short)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(table(spark, rows), items).collect()}
+    assert got == {(k, 1) for k in range(15)} | {(15, 2)}
+
+
 def test_recurring_lines_stay_where_they_came_first(spark):
     rows = [(1, "own line of text\nPage 3 of the 12"), (2, "Page 10 of the 7\nshort one\nnew line of words"), (3, "short one"), (4, None), (5, "")]
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(table(spark, rows)).collect()}
