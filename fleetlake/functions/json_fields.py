@@ -38,10 +38,13 @@ def parse_value(text: Column) -> Column:
     must be valid both as the only element of an array and as the value of a key:
     whatever closes one bracket early leaves the other one broken.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", _NO_LIMIT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", _NO_LIMIT)
-    alone = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(named, "$.v", "variant"))
+    # spark_partition_id() is non-deterministic, which stops Catalyst from pushing
+    # filters on decoded fields below this projection; otherwise every pushed
+    # predicate would re-parse the text once per reference.
+    barrier = F.spark_partition_id() >= 0
+    return F.when(alone & barrier, F.try_variant_get(named, "$.v", "variant"))
 
 
 def parse_object(text: Column) -> Column:
@@ -50,12 +53,7 @@ def parse_object(text: Column) -> Column:
     Malformed or truncated text, scalars, ``null`` and arrays all give NULL, and so
     does an object with a repeated key, whose meaning is not defined.
     """
-    parsed = parse_value(text)
-    # spark_partition_id() is non-deterministic, which stops Catalyst from pushing
-    # filters on decoded fields below this projection; otherwise every pushed
-    # predicate would re-parse the payload once per reference.
-    barrier = F.spark_partition_id() >= 0
-    return F.when(text.rlike(r"^\s*\{") & parsed.isNotNull() & barrier, parsed)
+    return F.when(text.rlike(r"^\s*\{"), parse_value(text))
 
 
 def _field(obj: Column, name: str) -> Column:
