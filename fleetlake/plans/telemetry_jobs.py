@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import feeds
-from fleetlake.operators import log_audit, telemetry, trips
+from fleetlake.operators import convoys, journeys, log_audit, telemetry, trips
 from fleetlake.operators.decode import feed_records, feed_records_sql
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.tables import read_table
@@ -162,4 +162,23 @@ def track_feed_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trips.feed_reconcile(steps, plans, vehicle)
 
 
+def convoy_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips that travelled together, grouped into convoys."""
+    return convoys.convoys(*_trip_inputs(spark, sf_dir))
+
+
+def journey_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every planned trip as driven, with the weather, cameras and incidents on its way."""
+    return journeys.journey_report(*_trip_inputs(spark, sf_dir), readings_join(spark, sf_dir))
+
+
+#: The moment up to which the stored trips are history.
+FORECAST_FROM = "2026-03-22T00:00:00Z"
+
+
+def trip_duration_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long trips will take, forecast at departure from trips that have ended."""
+    return journeys.duration_forecast(*_trip_inputs(spark, sf_dir), FORECAST_FROM)
+
+
 TRACK_FEED_RECONCILE_SQL = trips.track_feed_reconcile_sql(feed_records_sql(feeds.VEHICLE))
