@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.bitmaps import hash_bitmap, may_hold
-from fleetlake.llm.words import Block, mix, text_blocks
+from fleetlake.llm.words import Block, mix, text_blocks, turned
 from fleetlake.session import run_folder
 from fleetlake.sources.tables import read_table
 
@@ -140,36 +140,34 @@ def _frequent_words(frequent: Broadcast) -> object:
     return keep
 
 
-def _extended(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Merge join of a block's places with the places after them: place, longer phrase and its two parts."""
+def _extended(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Merge join of a block's places with the places after them: place, longer phrase and its head.
+
+    A phrase's head lacks its last word and its tail the first one.  The tail is not
+    kept, as it follows from the hashes of the phrase and of its head.
+    """
     for places, phrases in _unpacked_places(batch):
         adjacent = np.flatnonzero(np.diff(places) == 1)
-        heads, tails = phrases[adjacent], phrases[adjacent + 1]
-        yield places[adjacent], mix(heads * np.uint64(_BASE) + mix(tails)), heads, tails
+        heads = phrases[adjacent]
+        yield places[adjacent], turned(heads) ^ phrases[adjacent + 1], heads
 
 
 def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, longer, _, _ in _extended(batch):
-            phrases, counts = np.unique(longer, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(counts)], ["phrase", "n"])
+        for _, longer, heads in _extended(batch):
+            phrases, first, counts = np.unique(longer, return_index=True, return_counts=True)
+            columns = [phrases.view(np.int64), heads[first].view(np.int64), counts]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["phrase", "head", "n"])
 
 
 def _frequent_places(frequent: Broadcast) -> object:
-    """The places of longer phrases that may be frequent, and which parts each phrase has."""
+    """The places of longer phrases that may be frequent."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for places, longer, heads, tails in _extended(batch):
+            for places, longer, _ in _extended(batch):
                 kept = may_hold(frequent, longer)
-                places, longer, heads, tails = places[kept], longer[kept], heads[kept], tails[kept]
-                phrases, first = np.unique(longer, return_index=True)
-                parts = [phrases.view(np.int64), heads[first].view(np.int64), tails[first].view(np.int64)]
-                listed = pa.StructArray.from_arrays([pa.array(x) for x in parts], ["phrase", "head", "tail"])
-                yield pa.RecordBatch.from_arrays(
-                    [*_packed_places(places, longer), pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), listed)],
-                    ["places", "codes", "phrases", "parts"],
-                )
+                yield pa.RecordBatch.from_arrays(_packed_places(places[kept], longer[kept]), ["places", "codes", "phrases"])
 
     return keep
 
@@ -199,17 +197,16 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
     tables = [stored(single, "phrases-1")]
     places = stored(texts.mapInArrow(_frequent_words(hash_bitmap(tables[0], "phrase")), _PLACES), "places-1")
     for size in range(2, longest + 1):
-        counts = places.mapInArrow(_phrase_counts, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("a"))
+        counts = places.mapInArrow(_phrase_counts, "phrase long, head long, n long").groupBy("phrase", "head").agg(F.sum("n").alias("a"))
         frequent = stored(counts.where(F.col("a") >= least), f"frequent-{size}")
-        keep = _frequent_places(hash_bitmap(frequent, "phrase"))
-        layout = f"{_PLACES}, parts array<struct<phrase: long, head: long, tail: long>>"
-        places = stored(places.mapInArrow(keep, layout), f"places-{size}")
-        parts = places.select(F.inline("parts")).distinct()
+        if size < longest:
+            places = stored(places.mapInArrow(_frequent_places(hash_bitmap(frequent, "phrase")), _PLACES), f"places-{size}")
         heads = tables[-1].select(
             F.col("phrase").alias("head"), "firsts", F.substring_index("words", " ", 1).alias("first_word")
         )
         tails = tables[-1].select(F.col("phrase").alias("tail"), "lang", "n", "lasts", "words")
-        joined = frequent.join(parts, "phrase").join(heads, "head").join(tails, "tail")
+        tail = F.col("phrase").bitwiseXOR(F.xxhash64("head"))
+        joined = frequent.withColumn("tail", tail).join(heads, "head").join(tails, "tail")
         longer = joined.select(
             "phrase", "lang", F.concat_ws(" ", "first_word", "words").alias("words"), "a", "n",
             F.concat("firsts", F.array("a")).alias("firsts"), F.concat("lasts", F.array("a")).alias("lasts"), "head", "tail",

@@ -80,6 +80,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def turned(hashes: np.ndarray) -> np.ndarray:
+    """What Spark's xxhash64 function gives for each 64-bit number."""
+    def rotate(x: np.ndarray, bits: int) -> np.ndarray:
+        return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+    # The five primes of the published hash function; Spark's seed is 42.
+    p1, p2, p3, p4, p5 = np.array(
+        [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+    )
+    x = rotate(hashes * p2, 31) * p1 ^ np.uint64(42 + int(p5) + 8)
+    x = rotate(x, 27) * p1 + p4
+    x = (x ^ x >> np.uint64(33)) * p2
+    x = (x ^ x >> np.uint64(29)) * p3
+    return x ^ x >> np.uint64(32)
+
+
 def hashed_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and where each text's words start (one bound more than texts)."""
     size = len(block.data)

@@ -6,7 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from fleetlake.llm.collocations import collocations
+from fleetlake.llm.words import turned
 
 
 def brute_force(rows, least, top):
@@ -49,3 +53,9 @@ def test_tables_without_frequent_phrases_give_no_rows(spark):
     table = spark.createDataFrame([("two words", "en")], "text string, lang string")
     assert collocations(table).isEmpty()
     assert collocations(table.where("false")).isEmpty()
+
+
+def test_hashes_equal_those_of_the_session(spark):
+    values = [0, 1, -1, 2**63 - 1, -(2**63), 123456789]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v long").select(F.xxhash64("v")).collect()]
+    assert got == turned(np.array(values, np.int64).view(np.uint64)).view(np.int64).tolist()
