@@ -21,11 +21,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.bitmaps import hash_bitmap, may_hold
 from fleetlake.llm.components import connected_components
-from fleetlake.llm.words import Block, combined, hashed_words, mix, text_blocks, window_rows
+from fleetlake.llm.words import Block, combined, hashed_words, mix, text_blocks, turned, window_rows
 from fleetlake.session import run_folder
 from fleetlake.sources.tables import read_table
 
@@ -131,18 +133,24 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _multisets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each text as sorted 32-bit hashes, repeated ones as often as they occur."""
-    for batch in batches:
-        for block in text_blocks(batch.column(1), _BLOCK_BYTES):
-            shingles, counts, rows, _ = shingles_of(block)
-            keys = np.repeat((rows.astype(np.uint64) << np.uint64(32)) | (shingles >> np.uint64(32)), counts)
-            keys.sort()
-            cuts = np.searchsorted(keys >> np.uint64(32), np.arange(block.last - block.first + 1))
-            short = keys.astype(np.uint32)
-            sets = [short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            ids = batch.column(0).slice(block.first, block.last - block.first)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+def _multisets(wanted: Broadcast) -> object:
+    """The shingles of each wanted text as sorted 32-bit hashes, repeated ones as often as they occur."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(may_hold(wanted, turned(ids.view(np.uint64)))))
+            for block in text_blocks(batch.column(1), _BLOCK_BYTES):
+                shingles, counts, rows, _ = shingles_of(block)
+                keys = np.repeat((rows.astype(np.uint64) << np.uint64(32)) | (shingles >> np.uint64(32)), counts)
+                keys.sort()
+                cuts = np.searchsorted(keys >> np.uint64(32), np.arange(block.last - block.first + 1))
+                short = keys.astype(np.uint32)
+                sets = [short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                ids = batch.column(0).slice(block.first, block.last - block.first)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+    return find
 
 
 def multiset_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -266,8 +274,7 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
     """Classes ``node, component`` of documents that verified links hold together; others have no row.
 
     Takes texts by id, and their band lists with the numbers of shingles.  A band's
-    members are compared with its centres, which differ from band to band.  Where a band
-    still holds different classes then, its members are compared with all texts that
+    members are compared with its centres.  Where a band still holds different classes then, its members are compared with all texts that
     their rarest shingles leave possible.
     """
     spark = documents.sparkSession
@@ -288,13 +295,14 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
     bands = signed.select("doc_id", F.col("doc_id").alias("class"), "n_shingles", F.explode("bands").alias("key"))
     crowded(bands).write.parquet(f"{folder}/open")
     still_open = spark.read.parquet(f"{folder}/open")
-    wanted = still_open.select(F.col("doc_id").alias("wanted")).distinct()
-    texts = documents.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
-    texts.mapInArrow(_multisets, "doc_id long, shingles binary").write.parquet(f"{folder}/sets")
+    # Filtered where they are read, so that no text is shuffled; the joins below drop what a full bitmap lets through.
+    wanted = hash_bitmap(still_open.select(F.xxhash64("doc_id").alias("id_hash")), "id_hash")
+    documents.mapInArrow(_multisets(wanted), "doc_id long, shingles binary").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     # Weighted sets whose sizes differ by more than this can't reach the similarity.
     comparable = F.least("n_shingles", "centre_shingles") >= F.greatest("n_shingles", "centre_shingles") * min_similarity
-    draw = F.xxhash64("doc_id", "key")
+    # Drawn by document alone, so that all bands of a group of copies have the same centres.
+    draw = F.xxhash64("doc_id")
     centres = (
         still_open.groupBy("key", F.pmod(draw, F.lit(CENTRES)).alias("part"))
         .agg(F.min_by(F.struct("doc_id", "n_shingles"), F.struct(draw, "doc_id")).alias("c"))
