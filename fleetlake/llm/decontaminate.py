@@ -36,6 +36,8 @@ SPAN = 11
 MARGIN = 32
 BITMAP_BITS = 26
 MIN_WORDS = 13
+#: Items of fewer words stand in too many texts by chance, so they only count as the whole text of a document.
+LEAST_ITEM_WORDS = 5
 MIN_AGREEMENT = 0.8
 
 _RUNS = "doc_id long, first_word long, words binary, seeds array<struct<seed: long, at: int>>"
@@ -53,6 +55,13 @@ def seeds_of(hashes: np.ndarray, bounds: np.ndarray, short_sizes: Iterable[int]
     return np.concatenate(seeds), np.concatenate(starts), np.concatenate(texts)
 
 
+def _whole_text_seeds(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of all words of those texts that have just so many."""
+    texts = np.flatnonzero(np.diff(bounds) == size)
+    starts = bounds[texts]
+    return combined(hashes, tuple(range(size)), size)[starts] if len(texts) else np.zeros(0, np.uint64), starts, texts
+
+
 def _benchmark_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
@@ -94,7 +103,9 @@ def _possible_runs(bitmap, short_sizes: list[int]) -> object:
             ids = batch.column(0)
             for block in text_blocks(batch.column(1)):
                 hashes, bounds = hashed_words(block)
-                seeds, starts, texts = seeds_of(hashes, bounds, short_sizes)
+                seeds, starts, texts = seeds_of(hashes, bounds, [n for n in short_sizes if n >= LEAST_ITEM_WORDS])
+                whole = [_whole_text_seeds(hashes, bounds, n) for n in short_sizes if n < LEAST_ITEM_WORDS]
+                seeds, starts, texts = (np.concatenate(x) for x in zip((seeds, starts, texts), *whole, strict=True))
                 slots = seeds & mask
                 hit = np.flatnonzero(known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
                 if not len(hit):
@@ -166,7 +177,8 @@ def benchmark_overlaps(
     Takes ``doc_id, text`` and ``item_id, text``; other columns are not read.
     Returns one row per document and item with an overlap: its start in both
     texts (in words from 0), its length and how many of its words agree.  An
-    overlap has min_words words, or all of a shorter item.  Documents without an
+    overlap has min_words words, or all of a shorter item; items under LEAST_ITEM_WORDS
+    words are only found in documents that have no other words.  Documents without an
     overlap have no row, nor do null or empty texts or rows without an id;
     repeated rows give one finding.
     """

@@ -21,17 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import hashed_words, rows_of, text_blocks
+from fleetlake.llm.words import hashed_words, mix, rows_of, text_blocks
 from fleetlake.sources.tables import read_table
 
-#: Labelled texts that a model is fitted on at most, and the words that it may weigh at most.
+#: Labelled texts that a model is fitted on at most.
 SAMPLE_ROWS = 8_000
-MAX_WORDS = 50_000
-MIN_TEXTS = 5
-#: Standard errors by which a word's frequency must differ between toxic and harmless texts; high, as near copies count as one text only.
-MIN_MARK = 7.0
-#: Pull of the weights towards zero.
-PENALTY = 1e-4
+#: Labelled texts that a word must occur in to get a weight.
+MIN_TEXTS = 2
+#: Pulls of the weights towards zero to choose from, on texts held out from fitting.
+PENALTIES = (1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
+#: Words whose standing is below this share of the best word's add nothing to a score.
+LEAST_STANDING = 1e-3
+#: Texts are copies if one of these groups of smallest word hashes agrees: likely from about 0.8 alike on.
+_COPY_GROUPS, _COPY_SIZE = 8, 6
+_COPY_FACTORS = mix(np.arange(1, _COPY_GROUPS * _COPY_SIZE + 1, dtype=np.uint64)) | np.uint64(1)
 _FEATURES = "grade int, words binary, shares binary"
 _SCORES = "doc_id long, severity double, grade int"
 
@@ -84,31 +87,67 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _thresholds(free: np.ndarray) -> np.ndarray:
+    """The first threshold plus positive gaps, so that thresholds stay in order."""
+    return free[0] + np.concatenate([[0.0], np.cumsum(np.exp(free[1:]))])
+
+
+def _row_weights(grades: np.ndarray) -> np.ndarray:
+    """Harmless and toxic texts weigh the same in total, however rare toxic ones are."""
+    toxic = grades > 0
+    return np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
+
+
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_columns: int, steps: int = 400
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_columns: int, penalty: float, steps: int = 300
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Word weights and ordered thresholds that fit the grades, by Adam on the penalised likelihood.
-
-    Thresholds are the first one plus positive gaps, so they stay in order.
-    """
+    """Word weights and ordered thresholds that fit the grades, by Adam on the penalised likelihood."""
     n_levels = int(grades.max())
     above = grades[:, None] > np.arange(n_levels)
+    share = _row_weights(grades)[:, None]
     weights, free = np.zeros(n_columns), np.zeros(n_levels)
     parameters = [weights, free]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     for step in range(1, steps + 1):
         score = np.bincount(rows, values * weights[columns], minlength=len(grades))
-        gaps = np.exp(free[1:])
-        thresholds = free[0] + np.concatenate([[0.0], np.cumsum(gaps)])
-        error = (_sigmoid(score[:, None] - thresholds) - above) / len(grades)
+        error = (_sigmoid(score[:, None] - _thresholds(free)) - above) * share
         by_threshold = -error.sum(0)
-        gradient_free = np.concatenate([[by_threshold.sum()], by_threshold[::-1].cumsum()[::-1][1:] * gaps])
-        gradient_weights = np.bincount(columns, values * error.sum(1)[rows], minlength=n_columns) + PENALTY * weights
+        gradient_free = np.concatenate([[by_threshold.sum()], by_threshold[::-1].cumsum()[::-1][1:] * np.exp(free[1:])])
+        gradient_weights = np.bincount(columns, values * error.sum(1)[rows], minlength=n_columns) + penalty * weights
         for p, g, (m, v) in zip(parameters, (gradient_weights, gradient_free), moments, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-    return weights, free[0] + np.concatenate([[0.0], np.cumsum(np.exp(free[1:]))])
+    return weights, _thresholds(free)
+
+
+def chosen_penalty(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_columns: int, held_out: np.ndarray) -> float:
+    """The penalty under which a model of the other texts grades the held-out ones best; the strongest one if either part lacks toxic texts."""
+    toxic, fitted = grades > 0, ~held_out
+    if not (toxic & held_out).any() or not (toxic & fitted).any():
+        return PENALTIES[0]
+    place = np.cumsum(fitted) - 1
+    used = fitted[rows]
+    share, losses = _row_weights(grades[held_out]), []
+    for penalty in PENALTIES:
+        weights, thresholds = fit_ordinal(place[rows[used]], columns[used], values[used], grades[fitted], n_columns, penalty, steps=100)
+        score = np.bincount(rows, values * weights[columns], minlength=len(grades))[held_out]
+        right = np.where(toxic[held_out], 1.0, -1.0) * (score - thresholds[0])
+        losses.append(float((share * np.logaddexp(0, -right)).sum()))
+    return PENALTIES[int(np.argmin(losses))]
+
+
+def distinct_texts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One text of each group of near copies, in an order that only depends on the texts, and a hash of each."""
+    least = [(words[:, None] * _COPY_FACTORS).min(0) if len(words) else np.zeros(len(_COPY_FACTORS), np.uint64) for words in texts]
+    seen: set[tuple[int, bytes]] = set()
+    kept = []
+    for k in sorted(range(len(texts)), key=lambda k: (least[k].tobytes(), texts[k].tobytes())):
+        groups = {(at, least[k][at : at + _COPY_SIZE].tobytes()) for at in range(0, len(_COPY_FACTORS), _COPY_SIZE)}
+        if not groups & seen:
+            kept.append(k)
+        seen |= groups
+    return np.array(kept, int), mix(np.array([least[k][0] for k in kept], np.uint64))
 
 
 def marking_words(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, n_columns: int) -> np.ndarray:
@@ -125,9 +164,11 @@ def fit_grades(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     """Fit a model on ``doc_id, text`` documents and ``doc_id, grade`` labels, whole grades from 0.
 
     At most sample_rows labelled texts are used, an even share for each grade,
-    chosen by a hash of the id.  Words get a weight if they occur in at least
-    MIN_TEXTS of these and clearly more or less often in texts above grade 0.
-    When labels only tell harmless (0) from toxic (1), toxic texts in which such
+    chosen by a hash of the id; of near copies with the same grade one counts.  Every
+    word in MIN_TEXTS of these gets a weight.  The surer a word's frequency differs
+    between harmless and toxic texts, the less its weight is held back, and how much
+    all are held back is chosen on held-out texts, so small samples are no special case.
+    When labels only tell harmless (0) from toxic (1), toxic texts in which marking
     words are denser than in the median one become grade 2.
 
     Labels without an id or grade are left out, a null text counts as empty.
@@ -154,21 +195,33 @@ def fit_grades(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     if not grades.any():
         return harmless
     words = [np.frombuffer(row["words"], np.uint64) for row in found]
-    values = np.concatenate([np.frombuffer(row["shares"], np.float32) for row in found])
-    rows = np.repeat(np.arange(len(found)), [len(w) for w in words])
-    vocabulary, columns, n_texts = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    vocabulary, n_texts = np.unique(np.concatenate(words), return_counts=True)
+    kept, hashes = [], []
+    for grade in np.unique(grades):
+        of_grade = np.flatnonzero(grades == grade)
+        distinct, text_hashes = distinct_texts([words[k] for k in of_grade])
+        kept.append(of_grade[distinct])
+        hashes.append(text_hashes)
+    texts = np.concatenate(kept)
+    held_out = np.concatenate(hashes) % np.uint64(3) == 0
+    grades, words = grades[texts], [words[k] for k in texts]
+    values = np.concatenate([np.frombuffer(found[k]["shares"], np.float32) for k in texts]).astype(float)
+    rows = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+    columns = np.searchsorted(vocabulary, np.concatenate(words))
     marks = marking_words(rows, columns, grades > 0, len(vocabulary))
-    marks[n_texts < min(MIN_TEXTS, len(found))] = 0
-    kept = np.sort(np.argsort(-np.abs(marks), kind="stable")[:MAX_WORDS])
-    kept = kept[np.abs(marks[kept]) >= MIN_MARK]
+    marks[n_texts < MIN_TEXTS] = 0
+    standing = marks**2 / max(1e-9, (marks**2).max(initial=0))
     if grades.max() == 1:
-        density = np.bincount(rows, values * np.where(marks >= MIN_MARK, 1, 0)[columns], minlength=len(found))
+        density = np.bincount(rows, values * np.where(marks > 0, standing, 0)[columns], minlength=len(texts))
         grades[(grades == 1) & (density > np.median(density[grades == 1]))] = 2
+    weighed = np.flatnonzero(standing >= LEAST_STANDING)
     place = np.full(len(vocabulary), -1)
-    place[kept] = np.arange(len(kept))
+    place[weighed] = np.arange(len(weighed))
     used = place[columns] >= 0
-    weights, thresholds = fit_ordinal(rows[used], place[columns[used]], values[used], grades, len(kept))
-    return GradeModel(vocabulary[kept], weights, thresholds)
+    scaled = values[used] * standing[columns[used]]
+    features = rows[used], place[columns[used]], scaled, grades, len(weighed)
+    weights, thresholds = fit_ordinal(*features, chosen_penalty(*features, held_out))
+    return GradeModel(vocabulary[weighed], weights * standing[weighed], thresholds)
 
 
 class Grader:

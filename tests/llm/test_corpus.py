@@ -115,6 +115,13 @@ def test_short_benchmark_items_are_found_inside_documents(spark):
     assert got == {(k, 1) for k in range(15)} | {(15, 2)}
 
 
+def test_items_of_a_few_words_mark_only_texts_without_other_words(spark):
+    rows = [(1, "Yes, it is so."), (2, "yes"), (3, "no, yes and no"), (4, "In Paris"), (5, "the city lies in Paris now")]
+    items = spark.createDataFrame([(1, "Yes"), (2, "in paris")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(table(spark, rows), items).collect()}
+    assert got == {(2, 1), (4, 2)}
+
+
 def test_recurring_lines_stay_where_they_came_first(spark):
     rows = [(1, "own line of text\nPage 3 of the 12"), (2, "Page 10 of the 7\nshort one\nnew line of words"), (3, "short one"), (4, None), (5, "")]
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(table(spark, rows)).collect()}
@@ -147,6 +154,20 @@ def test_toxic_texts_are_told_apart(spark):
     assert harmless_texts(documents, fit_grades(documents, labels.where("grade = 0"))).count() == len(rows)
 
 
+def test_a_few_labels_are_enough_to_find_toxic_texts(spark):
+    rng = random.Random(9)
+    # Made-up words stand for insults; each toxic text holds some of them.
+    insults = [f"insult{k}" for k in range(8)]
+    text = lambda toxic: " ".join(rng.sample([*(rng.choice(insults) for _ in range(3 * toxic)), *words(rng, 80).split()], 80 + 3 * toxic))
+    rows = [(k, text(k % 6 == 0)) for k in range(600)] + [(k, "insult1 one text copied often " * 9) for k in range(600, 630)]
+    labels = spark.createDataFrame([(k, int(k % 6 == 0)) for k in range(90)] + [(k, 0) for k in range(600, 620)], "doc_id long, grade int")
+    documents = table(spark, rows)
+    found = {r.doc_id for r in grade_texts(documents, fit_grades(documents, labels)).where("grade > 0").collect()}
+    toxic = {k for k in range(90, 600) if k % 6 == 0}
+    assert len(found & toxic) >= 0.8 * len(toxic)
+    assert len({k for k in found if k % 6 and k < 600}) <= 5
+
+
 def test_archives_give_payloads_back(spark, tmp_path):
     border = "\r\n\r\nWARC/1.1\r\n"
     htmls = ["x" * 5000, border * 3, None, "", "é" * 3001 + "\r\n\r\n", border[4:] + border, "x" * 5000, "\r\n"]
