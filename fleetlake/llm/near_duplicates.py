@@ -37,6 +37,8 @@ BANDS = 20
 BAND_ROWS = 5
 #: Members of a band that its others are compared with at first.
 CENTRES = 2
+#: Orders in which centres are drawn, shared by the bands: a member of a large group meets this times CENTRES others at most, not more with every band.
+DRAWS = 3
 #: Size of the table of shingle frequencies, as a power of two.
 FREQUENCY_BITS = 20
 _BLOCK_BYTES = 2 << 20
@@ -301,8 +303,7 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
     sets = spark.read.parquet(f"{folder}/sets")
     # Weighted sets whose sizes differ by more than this can't reach the similarity.
     comparable = F.least("n_shingles", "centre_shingles") >= F.greatest("n_shingles", "centre_shingles") * min_similarity
-    # Drawn by document alone, so that all bands of a group of copies have the same centres.
-    draw = F.xxhash64("doc_id")
+    draw = F.xxhash64("doc_id", F.pmod("key", F.lit(DRAWS)))
     centres = (
         still_open.groupBy("key", F.pmod(draw, F.lit(CENTRES)).alias("part"))
         .agg(F.min_by(F.struct("doc_id", "n_shingles"), F.struct(draw, "doc_id")).alias("c"))
