@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake import feeds
 from fleetlake.feeds import Feed
 from fleetlake.operators import decode
-from fleetlake.plans import catalog
+from fleetlake.plans import catalog, day_tables
 from fleetlake.session import run_folder, use_rocksdb_state, use_utc
 from fleetlake.sources.topic_log import table_log
 from fleetlake.streaming import ingest as ing
@@ -154,6 +154,21 @@ def sql_weather_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _sql_over_distinct(spark, sf_dir, (feeds.WEATHER,), "weather_daily")
 
 
+#: The log arrives in two loads; this is where the second one starts (UTC).
+SECOND_LOAD = "2026-03-17 12:00:00"
+
+
+def lake_daily_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the log in two parts into tables by day, and report records, devices and late additions per feed and day."""
+    use_utc(spark)
+    lake, database = new_lake(spark, "daily"), f"lake_{uuid.uuid4().hex[:8]}"
+    log = table_log(sf_dir).batch(spark)
+    second = F.col("log_time") >= F.lit(SECOND_LOAD).cast("timestamp")
+    day_tables.load_day_tables(log.where(~second), lake, database, "first")
+    day_tables.load_day_tables(log.where(second), lake, database, "second")
+    return day_tables.day_summary(spark, database, "second")
+
+
 def decode_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every log message with its common fields decoded and bad payloads quarantined."""
     use_utc(spark)
@@ -231,6 +246,8 @@ FROM w WHERE "timestamp" IS NOT NULL AND "weatherCondition" IS NOT NULL
 GROUP BY 1, 2
 """
 
+DAILY_TABLES_SQL = day_tables.day_summary_sql(SECOND_LOAD)
+
 CATALOG_COLUMNS_SQL = """
 SELECT * FROM (VALUES
   ('vehicle_data', 'id', 'string', 1), ('vehicle_data', 'deviceId', 'string', 2),

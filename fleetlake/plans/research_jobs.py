@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import research, search
+from fleetlake.operators import grounding, research, search
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.tables import read_table
 
@@ -78,6 +78,14 @@ def citation_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return research.citation_check(research.validate_responses(outputs), _t(spark, sf_dir, "corpus_docs"))
 
 
+def answer_grounding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each valid answer's terms that its tool results and cited documents hold, to spot invented answers."""
+    folder = run_folder(spark, "grounding")
+    grounding.answer_terms(research.validate_responses(_t(spark, sf_dir, "model_outputs"))).write.parquet(f"{folder}/answers")
+    answers = spark.read.parquet(f"{folder}/answers")
+    return grounding.grounding(answers, _t(spark, sf_dir, "tool_calls"), _t(spark, sf_dir, "corpus_docs"))
+
+
 def sink_report_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summaries of valid outputs appended to the report log as dated blocks."""
     outputs = _t(spark, sf_dir, "model_outputs")

@@ -154,7 +154,8 @@ def warehouse_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:fleet_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     warehouse.load_warehouse(flat, url, "vehicle_data", props)
-    return warehouse.read_warehouse(spark, url, "vehicle_data", props)
+    low, high = flat.agg(F.min("year"), F.max("year")).first()
+    return warehouse.read_warehouse(spark, url, "vehicle_data", props, "year", None if low is None else (low, high))
 
 
 def approx_distinct_devices(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 import uuid
 
 from fleetlake import feeds
-from fleetlake.plans import catalog, warehouse
+from fleetlake.plans import catalog, day_tables, warehouse
 from fleetlake.sources.topic_log import ENVELOPE_SCHEMA, FileLog
 from fleetlake.streaming import ingest as ing
 
@@ -50,3 +50,44 @@ def test_warehouse_load_replaces_contents(spark, tmp_path):
     assert back.columns == ["id", "deviceId", "timestamp", "latitude", "longitude", "speed", "direction", "make",
                             "model", "year", "fuelType"]
     assert sorted(r.id for r in back.collect()) == ["r1", "r2", "r2"]
+
+
+def test_warehouse_is_read_in_ranges(spark):
+    rows = [(k, None if k % 7 == 0 else k) for k in range(-5, 60)]
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    warehouse.load_warehouse(spark.createDataFrame(rows, "id int, place int"), url, "places", props)
+    back = warehouse.read_warehouse(spark, url, "places", props, "place", (0, 40), 4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in back.collect()) == [k for k, _ in rows]
+
+
+def _log(spark, records):
+    rows = [
+        ("gps_data", 0, at, r[0].encode(), json.dumps({"id": r[0], "deviceId": "D", "timestamp": r[1]}).encode(), T + dt.timedelta(minutes=at))
+        for at, r in enumerate(records)
+    ]
+    return spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+
+
+def test_day_tables_take_late_records_and_repeated_loads(spark, tmp_path):
+    lake, database = ing.Lake(str(tmp_path)), f"t_{uuid.uuid4().hex[:8]}"
+    first = _log(spark, [("a", "2026-03-01T10:00:00"), ("b", "2026-03-02T10:00:00"), ("b", "2026-03-03T10:00:00"), ("c", None)])
+    second = _log(spark, [("d", "2026-03-01T23:59:59"), ("b", "2026-03-04T10:00:00"), ("e", None)])
+
+    def load(part, name):
+        day_tables.load_day_tables(part, lake, database, name, (feeds.GPS,))
+        files = {(f.parent.name, f.name) for f in tmp_path.rglob("*.parquet")}
+        held = spark.sql(f"SELECT id, cast(day AS string), load_name FROM {database}.gps_data").collect()
+        return files, sorted(map(tuple, held))
+
+    files, held = load(first, "one")
+    assert held == [("a", "2026-03-01", "one"), ("b", "2026-03-02", "one"), ("c", None, "one")]
+    more_files, more = load(second, "two")
+    assert more == sorted([*held, ("d", "2026-03-01", "two"), ("e", None, "two")], key=lambda r: r[0])
+    assert files < more_files and "day=2026-03-02" not in {day for day, _ in more_files - files}
+    assert load(first, "one") == load(second, "two") == (more_files, more)
+    summary = day_tables.day_summary(spark, database, "two", (feeds.GPS,)).collect()
+    assert {(str(r.day), r.records, r.devices, r.added) for r in summary} == {
+        ("2026-03-01", 2, 1, 1), ("2026-03-02", 1, 1, 0), ("None", 2, 1, 1),
+    }
