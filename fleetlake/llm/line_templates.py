@@ -36,11 +36,11 @@ def template_key(line: Column) -> list[Column]:
     ]
 
 
-def drop_recurring_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, min_words: int = MIN_WORDS, with_counts: bool = True) -> DataFrame:
     """Documents without the lines whose template an earlier document has.
 
-    Returns all columns of the input with a shorter ``text``, and ``n_lines`` and
-    ``n_dropped`` (replaced if the input has columns of these names).  Lines under
+    Returns all columns of the input with a shorter ``text``, and with_counts also
+    ``n_lines`` and ``n_dropped`` (replaced if the input has columns of these names).  Lines under
     min_words words stay, and so do all lines of a document's own that only
     repeat within it.  A null text stays null with 0 lines; a text of which
     nothing is left is empty.  Rows without an id keep their lines.  An id must
@@ -69,12 +69,15 @@ def drop_recurring_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Da
     all_lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
     shorter = F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n")
+    found = documents.join(dropped, F.col("doc_id") == F.col("_dropped_of"), "left").withColumn(
+        "_lines", F.when(F.col("_dropped").isNotNull(), all_lines)
+    )
+    if with_counts:
+        found = found.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines))).withColumn(
+            "n_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped"))
+        )
     return (
-        documents.join(dropped, F.col("doc_id") == F.col("_dropped_of"), "left")
-        .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), all_lines))
-        .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines)))
-        .withColumn("n_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")))
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(shorter))
+        found.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(shorter))
         .drop("_dropped_of", "_dropped", "_lines")
     )
 

@@ -9,6 +9,7 @@ gives every text back.  Encoding is a projection: no shuffle.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -98,19 +99,20 @@ def _encoder(shared) -> object:
     return encode
 
 
+def _texts_of(lists: pa.Array, vocabulary: Vocabulary) -> Iterator[bytes]:
+    """The UTF-8 text of each list of piece ids; none, or null, are an empty text."""
+    sizes_by_id = np.diff(vocabulary.piece_offsets)
+    for tokens in lists:
+        ids = np.asarray(tokens.values) if tokens.is_valid else np.zeros(0, np.int32)
+        # Pieces mark the start of a text with a space that it doesn't have.
+        yield gather_runs(vocabulary.piece_bytes, vocabulary.piece_offsets[ids], sizes_by_id[ids]).tobytes()[1:]
+
+
 def _decoder(shared) -> object:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        sizes_by_id = np.diff(vocabulary.piece_offsets)
         for batch in batches:
-            texts = []
-            for tokens in batch.column(1):
-                ids = np.asarray(tokens.values) if tokens.is_valid else np.zeros(0, np.int32)
-                text = gather_runs(vocabulary.piece_bytes, vocabulary.piece_offsets[ids], sizes_by_id[ids])
-                texts.append(text.tobytes()[1:])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "text"]
-            )
+            texts = pa.array(_texts_of(batch.column(1), shared.value), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts.cast(pa.string())], names=["doc_id", "text"])
 
     return decode
 
@@ -131,6 +133,19 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select("doc_id", "tokens").mapInArrow(_decoder(shared), "doc_id long, text string")
 
 
+def with_decoded_hashes(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Rows of ``encode_texts`` with ``text_sha256`` of what their tokens decode to, to compare with the source texts."""
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [hashlib.sha256(text).hexdigest() for text in _texts_of(batch.column(2), shared.value)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hashes, pa.string())], names=[*batch.schema.names, "text_sha256"])
+
+    return encoded.mapInArrow(decode, f"{_ENCODED}, text_sha256 string")
+
+
 def encoded_documents(spark: SparkSession, data: str) -> DataFrame:
-    """Token ids of every document, ready to be packed into training batches."""
-    return encode_texts(read_table(spark, data, "documents"), load_vocabulary(default_model()))
+    """Token ids of every document, ready to be packed into training batches, and the hash of the text they give back."""
+    vocabulary = load_vocabulary(default_model())
+    return with_decoded_hashes(encode_texts(read_table(spark, data, "documents"), vocabulary), vocabulary)
