@@ -3,6 +3,10 @@
 Each stage takes the documents its predecessor kept.  ``run`` writes every stage's
 result to the shared folder and reads it back, so a lost executor costs no more than
 one stage.
+
+All stages take null and empty texts, repeated rows and empty tables, and pass further
+columns through.  Rows without an id are judged by their text for toxicity and stay in
+the other stages.  Of documents under five words, or without text, exact copies go.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.decontaminate import benchmark_overlaps
 from fleetlake.llm.line_templates import drop_recurring_lines
 from fleetlake.llm.near_duplicates import near_duplicate_classes
-from fleetlake.llm.piece_encoding import encode_texts
+from fleetlake.llm.piece_encoding import encode_texts, with_decoded_hashes
 from fleetlake.llm.pieces import default_model, load_vocabulary
 from fleetlake.llm.toxicity import fit_grades, harmless_texts
 from fleetlake.session import run_folder
@@ -22,8 +26,8 @@ from fleetlake.sources.tables import read_table
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents whose id is not among the rejected ones; rows without an id stay."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return documents.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    kept = documents.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.select([F.col(f"`{name}`") for name in documents.columns])
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data: str) -> DataFrame:
@@ -34,8 +38,8 @@ def remove_toxic(spark: SparkSession, documents: DataFrame, data: str) -> DataFr
 
 def remove_recurring_lines(spark: SparkSession, documents: DataFrame, data: str) -> DataFrame:
     """Take lines out of documents that earlier ones have, and count characters anew."""
-    shorter = drop_recurring_lines(documents).withColumn("n_chars", F.length("text").cast("long"))
-    return shorter.select(documents.columns)
+    shorter = drop_recurring_lines(documents, with_counts=False).withColumn("n_chars", F.length("text").cast("long"))
+    return shorter.select([F.col(f"`{name}`") for name in documents.columns])
 
 
 def remove_near_duplicates(spark: SparkSession, documents: DataFrame, data: str) -> DataFrame:
@@ -49,8 +53,9 @@ def remove_contaminated(spark: SparkSession, documents: DataFrame, data: str) ->
 
 
 def encode(spark: SparkSession, documents: DataFrame, data: str) -> DataFrame:
-    """Token ids of the documents that are left."""
-    return encode_texts(documents, load_vocabulary(default_model()))
+    """Token ids of the documents that are left, and the hash of the text they decode to."""
+    vocabulary = load_vocabulary(default_model())
+    return with_decoded_hashes(encode_texts(documents, vocabulary), vocabulary)
 
 
 STAGES = [
