@@ -272,6 +272,21 @@ def pairs_by_rarest(unsettled: DataFrame, min_similarity: float, folder: str) ->
     )
 
 
+def links_by_centre(alike: DataFrame) -> DataFrame:
+    """Fewer links ``a, b`` with the same components, from links of centres ``a`` with their likes ``b``.
+
+    A text keeps the link to one of its centres, and this one is linked with the others.
+    Texts of a large group have the same few centres, so these links are few.
+    """
+    return (
+        alike.groupBy("b")
+        .agg(F.min("a").alias("hub"), F.collect_set("a").alias("centres"))
+        .select(F.col("hub").alias("a"), F.explode(F.array_union("centres", F.array("b"))).alias("b"))
+        .where("a <> b")
+        .distinct()
+    )
+
+
 def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: float, folder: str) -> DataFrame:
     """Classes ``node, component`` of documents that verified links hold together; others have no row.
 
@@ -310,9 +325,12 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
         .selectExpr("key", "c.doc_id centre", "c.n_shingles centre_shingles")
     )
     met = still_open.join(centres, "key").where((F.col("doc_id") != F.col("centre")) & comparable)
-    compare(met.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(), f"{folder}/compared-0")
+    ends = F.least("doc_id", "centre").alias("low"), F.greatest("doc_id", "centre").alias("high")
+    oriented = met.groupBy(*ends).agg(F.min("centre").alias("a"))
+    compare(oriented.select("a", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("b")), f"{folder}/compared-0")
     alike = F.col("similarity") >= min_similarity
-    merged = connected_components(spark.read.parquet(f"{folder}/compared-0").where(alike).select("a", "b"))
+    by_centres = links_by_centre(spark.read.parquet(f"{folder}/compared-0").where(alike).select("a", "b"))
+    merged = connected_components(by_centres)
     # A centre has met all members of its key and need not meet them again.
     others = (
         still_open.join(centres.select("key", F.col("centre").alias("doc_id")), ["key", "doc_id"], "left_anti")
@@ -321,9 +339,10 @@ def similar_classes(documents: DataFrame, signed: DataFrame, min_similarity: flo
     )
     crowded(others).select("doc_id", "class").distinct().join(sets, "doc_id").write.parquet(f"{folder}/unsettled")
     pairs = pairs_by_rarest(spark.read.parquet(f"{folder}/unsettled"), min_similarity, folder)
-    compare(pairs.join(spark.read.parquet(f"{folder}/compared-0"), ["a", "b"], "left_anti"), f"{folder}/compared-1")
-    compared = spark.read.parquet(f"{folder}/compared-0", f"{folder}/compared-1")
-    return connected_components(compared.where(alike).select("a", "b"))
+    met_before = spark.read.parquet(f"{folder}/compared-0").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    compare(pairs.join(met_before, ["a", "b"], "left_anti"), f"{folder}/compared-1")
+    by_rarest = spark.read.parquet(f"{folder}/compared-1").where(alike).select("a", "b")
+    return connected_components(by_centres.unionAll(by_rarest))
 
 
 def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
