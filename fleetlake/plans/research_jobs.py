@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import grounding, research, search
+from fleetlake.operators import assistant, grounding, research, search
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.tables import read_table
 
@@ -61,6 +61,18 @@ def research_report_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports
 
 
+def research_answer_with_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every question answered by a model with search, lookup and save tools; its recorded replies stand for a live one."""
+    questions = _t(spark, sf_dir, "research_questions")
+    folder = run_folder(spark, "assistant")
+    no_calls = _t(spark, sf_dir, "tool_calls").limit(0)
+    prompts = research.prompt_assemble(questions, _t(spark, sf_dir, "chat_turns"), no_calls)
+    model = assistant.recorded_model(_t(spark, sf_dir, "model_replies"))
+    answers = assistant.answer_questions(prompts, _t(spark, sf_dir, "corpus_docs"), model, folder)
+    research.append_reports(assistant.saved_reports(spark.read.parquet(f"{folder}/calls"), questions), f"{folder}/log")
+    return answers
+
+
 def response_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four response fields parsed from every raw model output, with errors for invalid ones."""
     return research.validate_responses(_t(spark, sf_dir, "model_outputs"))

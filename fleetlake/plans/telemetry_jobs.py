@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import feeds
-from fleetlake.operators import convoys, journeys, log_audit, telemetry, trips
+from fleetlake.operators import convoys, deviation, journeys, log_audit, telemetry, trips
 from fleetlake.operators.decode import feed_records, feed_records_sql
 from fleetlake.session import run_folder, use_utc
 from fleetlake.sources.tables import read_table
@@ -140,6 +140,11 @@ def route_interpolate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trips.interpolate_route(read_table(spark, sf_dir, "trip_plans"))
 
 
+def route_deviation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far every trip strayed from its planned route, to find detours."""
+    return deviation.route_deviation(*_trip_inputs(spark, sf_dir))
+
+
 def trip_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One line per planned trip."""
     return trips.summary(*_trip_inputs(spark, sf_dir))
