@@ -62,6 +62,7 @@ FREEDOM = {
 
 _EXPRESSION = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+_TOKENS = re.compile(rf"(?:[ \t]*(?:{_TOKEN.pattern}))*")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TAG = "spdx license identifier"
 
@@ -111,6 +112,36 @@ def to_postfix(expression: str) -> list[str]:
     return output + waiting[::-1]
 
 
+def leading_expression(line: str) -> str:
+    """The longest well-formed licence expression that a line starts with, or an empty text.
+
+    Text may follow it, as in ``MIT */ int main`` or ``Apache-2.0 This file is``, and
+    punctuation that ends a sentence is no part of it.  After an operator only known
+    licences count, or exceptions after ``with``, so that ``MIT and other files`` is ``MIT``.
+    """
+    whole, depth, operator = 0, 0, ""
+    operand_next = True
+    for token in _TOKEN.finditer(_TOKENS.match(line)[0]):
+        word = token[0].lower()
+        name = word.rstrip(".:-")
+        if word == "(" and operand_next:
+            depth += 1
+        elif word == ")" and not operand_next and depth:
+            depth -= 1
+        elif word in _PRECEDENCE and not operand_next:
+            operand_next, operator = True, word
+            continue
+        elif operand_next and name and name not in _PRECEDENCE and (not operator or operator == "with" or name in FREEDOM or freedom_of(name) or "-" in name):
+            operand_next = False
+        else:
+            break
+        if not operand_next and not depth:
+            whole = token.end() - (len(word) - len(name))
+        if name != word:
+            break
+    return line[:whole].strip()
+
+
 def freedom_of(identifier: str) -> float:
     """The freedom of the longest licence family that starts an identifier; 0 for unknown ones."""
     families = [f for f in FREEDOM if identifier == f or identifier.startswith((f + "-", f + "+"))]
@@ -163,12 +194,11 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             base_labels.add(label)
             places.append(counted - n_words)
     expressions = []
-    for expression in _EXPRESSION.findall(text) if tagged else ():
-        try:
-            freedom, identifiers = evaluate(to_postfix(expression))
-        except ValueError:
+    for expression in map(leading_expression, _EXPRESSION.findall(text) if tagged else ()):
+        if not expression:
             continue
-        expressions.append(expression.strip())
+        freedom, identifiers = evaluate(to_postfix(expression))
+        expressions.append(expression)
         scores.append(freedom)
         labels |= identifiers
     return (
@@ -192,7 +222,8 @@ def scan_licences(
     ``last_word`` are the smallest and largest word (from 0) at which one starts,
     null without any.  ``score`` is the freedom of the strictest notice or
     expression, and 0 where nothing grants any.  A null or empty text has no
-    words and no labels; malformed expressions are ignored.  Other columns of
+    words and no labels.  Of what follows an identifier tag the longest well-formed
+    beginning counts.  Other columns of
     the input are not read.
     """
     phrases = BASE_PHRASES if base_phrases is None else base_phrases
