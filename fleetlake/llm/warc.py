@@ -42,6 +42,14 @@ def sha1_base32(digest: hashlib._Hash) -> str:
     return b32encode(digest.digest()).decode()
 
 
+def payload_digest(payload: memoryview, chunk_bytes: int = CHUNK_BYTES) -> str:
+    """A payload's digest, which grows chunk by chunk."""
+    digest = hashlib.sha1()
+    for start in range(0, len(payload), chunk_bytes):
+        digest.update(payload[start : start + chunk_bytes])
+    return sha1_base32(digest)
+
+
 def cut_payload(payload: memoryview, chunk_bytes: int = CHUNK_BYTES) -> Iterator[memoryview]:
     """Chunks of a payload, at least one, none of which holds a version line or makes one with the line end after it."""
     start = 0
@@ -71,7 +79,7 @@ def records_of(page_id: int, url: str | None, payload: memoryview, refers_to: in
     shared = {
         "WARC-Date": date,
         "WARC-Target-URI": _escaped(url) if url else None,
-        "WARC-Payload-Digest": f"sha1:{sha1_base32(hashlib.sha1(payload))}",
+        "WARC-Payload-Digest": f"sha1:{payload_digest(payload, chunk_bytes)}",
         "Payload-Length": len(payload),
     }
     if refers_to is not None:
@@ -95,9 +103,9 @@ def records_of(page_id: int, url: str | None, payload: memoryview, refers_to: in
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        payloads = [x.as_buffer() if x.is_valid else b"" for x in batch.column(1)]
-        digests = [sha1_base32(hashlib.sha1(x)) for x in payloads]
-        sizes = [len(memoryview(x)) for x in payloads]
+        payloads = [memoryview(x.as_buffer() if x.is_valid else b"") for x in batch.column(1)]
+        digests = [payload_digest(x) for x in payloads]
+        sizes = [len(x) for x in payloads]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string())], names=["page_id", "size", "digest"]
         )
@@ -127,10 +135,11 @@ def write_archive(
 
     The payload is the page's HTML in UTF-8; null is an empty payload.  Of pages
     with equal payloads of at least min_revisit_bytes the one with the largest id
-    is written in full, the others as revisits that refer to it.  Ids must be
-    unique and not null.
+    is written in full, the others as revisits that refer to it.  Every row gets its
+    record, repeated rows too; rows that share an id but not the payload are all
+    written in full.  Rows without an id are left out.
     """
-    payloads = pages.select(F.col("page_id").cast("long"), F.col("url"), F.col("html").cast("binary").alias("html"))
+    payloads = pages.select(F.col("page_id").cast("long"), F.col("url"), F.col("html").cast("binary").alias("html")).where("page_id is not null")
     digests = payloads.select("page_id", "html").mapInArrow(_digests, "page_id long, size long, digest string")
     digests.where(F.col("size") >= min_revisit_bytes).write.parquet(f"{folder}-digests")
     digests = digests.sparkSession.read.parquet(f"{folder}-digests")
@@ -140,6 +149,8 @@ def write_archive(
         .where("page_id <> refers_to")
         .select(F.col("page_id").alias("revisit_id"), "refers_to")
     )
+    mixed = digests.groupBy("page_id").agg(F.min("digest").alias("least"), F.max("digest").alias("greatest")).where("least <> greatest")
+    revisits = revisits.distinct().join(mixed, F.col("revisit_id") == F.col("page_id"), "left_anti")
     (
         payloads.join(revisits, F.col("page_id") == F.col("revisit_id"), "left")
         .select("page_id", "url", "html", "refers_to")
@@ -192,16 +203,23 @@ def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Payload sizes and digests of records whose chunks follow each other in order."""
+    """Payload sizes and digests of records whose chunks follow each other in order.
+
+    Chunks of a page that was stored several times stand next to their copies, which
+    aren't digested again.
+    """
     names = [x.split(" ")[0] for x in _PAYLOADS.split(", ")]
-    digest, size = hashlib.sha1(), 0
+    digest, size, before = hashlib.sha1(), 0, None
     for batch in batches:
         rows = []
         for page_id, number, last, kind, refers_to, n_bytes, named, chunk in zip(*batch.columns, strict=True):
-            if number.as_py() == 1:
-                digest, size = hashlib.sha1(), 0
-            digest.update(chunk.as_buffer())
-            size += len(memoryview(chunk.as_buffer()))
+            here = (page_id.as_py(), named.as_py(), number.as_py())
+            if here[2] == 1 and (last.as_py() or here != before):
+                digest, size, before = hashlib.sha1(), 0, None
+            if here != before:
+                digest.update(chunk.as_buffer())
+                size += len(memoryview(chunk.as_buffer()))
+            before = here
             if not last.as_py():
                 continue
             if kind.as_py() == "revisit":
@@ -223,7 +241,7 @@ def read_payloads(chunks: DataFrame) -> DataFrame:
     longer ones are brought together, in order, and never held at once.
     """
     whole = (F.col("chunk_no") == 1) & F.col("last")
-    long_records = chunks.where(~whole).repartition("page_id").sortWithinPartitions("page_id", "chunk_no")
+    long_records = chunks.where(~whole).repartition("page_id").sortWithinPartitions("page_id", "payload_digest", "chunk_no")
     return chunks.where(whole).mapInArrow(_checked, _PAYLOADS).unionAll(long_records.mapInArrow(_checked, _PAYLOADS))
 
 
