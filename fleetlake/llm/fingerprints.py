@@ -17,6 +17,8 @@ from fleetlake.sources.tables import read_table
 
 #: Documents that are looked at together to find each one's neighbour.
 CELL_ROWS = 500
+#: Ranges of ids with about equally many documents.
+RANGES = 256
 _PARAGRAPH_ENDS = r"(?<=\n)|(?<=[.!?] )"
 _LEAF_DIGITS = 12
 
@@ -48,23 +50,45 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
     return F.filter(places, lambda i: i.isNotNull())
 
 
+def _cells(documents: DataFrame) -> tuple[Column, Column, int]:
+    """Expressions for the range (``place``) and cell of a ``doc_id``, and the number of cells in a range.
+
+    Cells follow the order of ids and hold about CELL_ROWS documents each.  Quantiles cut the ids into RANGES parts with about as many documents each, and each
+    part is cut into cells of equal width.  So far-off ids don't crowd the others.
+    """
+    shares = [k / RANGES for k in range(RANGES)]
+    bounds, n = documents.agg(F.percentile_approx("doc_id", shares, 10 * RANGES), F.count("*")).first()
+    bounds = sorted(set(bounds or [0]))
+    per_range = n // (RANGES * CELL_ROWS) + 1
+    starts = F.array(*(F.lit(float(x)) for x in [*bounds, 2.0**63]))
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))))
+    doc_id = F.col("doc_id").cast("double")
+    # Binary search for the last bound that isn't above the id.
+    place = F.aggregate(
+        steps, F.lit(1), lambda at, step: F.when((at + step <= len(bounds)) & (F.get(starts, at + step - 1) <= doc_id), at + step).otherwise(at)
+    )
+    low, high = F.get(starts, F.col("place") - 1), F.get(starts, F.col("place"))
+    inside = F.floor((doc_id - low) / (high - low) * per_range)
+    cell = F.col("place").cast("long") * per_range + F.greatest(F.lit(0), F.least(F.lit(per_range - 1), inside))
+    return place, cell, per_range
+
+
 def with_next_document(documents: DataFrame, described: dict[str, Column]) -> DataFrame:
     """Each ``doc_id, text`` row with the described columns and, as ``next``, those and the text of the next one.
 
     The next document has the next smaller id; after the smallest comes the largest.
-    Ids are cut into cells of equal width, about CELL_ROWS documents each, that are
-    sorted apart; the first document of a cell is also the last one's neighbour in the
-    cell before.  So texts are shuffled once and no task sees all of them.  Ids
-    crowded in a small part of their range make larger cells, which only sort slower.
+    Documents are sorted in cells of neighbouring ids; the first document of a cell is
+    also the last one's neighbour in the cell before.  So texts are shuffled once and no
+    task sees all of them.
     """
-    low, high, n = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) * CELL_ROWS // max(n, 1)))
-    celled = documents.select("doc_id", "text", F.floor((F.col("doc_id") - F.lit(low or 0)) / width).alias("cell"))
-    firsts = celled.groupBy("cell").agg(F.max("doc_id").alias("first_id"))
-    order = Window.partitionBy(F.lit(0)).orderBy("cell")
-    links = firsts.select(
-        "first_id", F.coalesce(F.lead("cell").over(order), F.min("cell").over(Window.partitionBy(F.lit(0)))).alias("also_in")
-    )
+    place, cell, per_range = _cells(documents)
+    celled = documents.select("doc_id", "text", place.alias("place")).select("doc_id", "text", cell.alias("cell"))
+    firsts = celled.groupBy("cell").agg(F.max("doc_id").alias("first_id")).withColumn("part", F.floor(F.col("cell") / per_range))
+    # The cell after the last one of a range is the first of the next range; there are RANGES of these at most.
+    parts, everywhere = firsts.groupBy("part").agg(F.min("cell").alias("start")), Window.partitionBy(F.lit(0))
+    following = parts.select("part", F.coalesce(F.lead("start").over(everywhere.orderBy("part")), F.min("start").over(everywhere)).alias("after"))
+    within = F.lead("cell").over(Window.partitionBy("part").orderBy("cell"))
+    links = firsts.withColumn("within", within).join(following, "part").select("first_id", F.coalesce("within", "after").alias("also_in"))
     copied = celled.join(links, F.col("doc_id") == F.col("first_id"), "left").select(
         "doc_id",
         "text",
