@@ -52,17 +52,18 @@ def tool_requests(replies: DataFrame) -> DataFrame:
     )
 
 
-def run_tools(requests: DataFrame, corpus: DataFrame, scored: DataFrame) -> DataFrame:
+def run_tools(requests: DataFrame, corpus: DataFrame, scored: DataFrame, found_folder: str) -> DataFrame:
     """question_id, place, tool, input, output for every request.
 
     ``web_search`` lists title and url of the best documents, ``encyclopedia_lookup``
     gives the start of the best one, ``save_report`` confirms.  Unknown tools and missing
-    inputs get a message that says so.
+    inputs get a message that says so.  What the searches find is kept in found_folder.
     """
     sought = requests.where(F.col("tool").isin("web_search", "encyclopedia_lookup") & F.col("input").isNotNull())
-    # Equal inputs are searched once; the smallest id that the hash gives stands for the text.
+    # Equal inputs are searched once; their hash serves as the question's id.
     asked = sought.select(F.col("input").alias("query")).distinct().select(F.xxhash64("query").alias("question_id"), "query")
-    ranked = search.search(asked, corpus, scored=scored)
+    search.search(asked, corpus, scored=scored).write.parquet(found_folder)
+    ranked = requests.sparkSession.read.parquet(found_folder)
     listed = ranked.join(corpus.select("doc_id", "title", "url"), "doc_id").groupBy("question_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", F.concat_ws(" ", "title", "url").alias("line")))).alias("lines")
     )
@@ -99,7 +100,7 @@ def answer_questions(prompts: DataFrame, corpus: DataFrame, model: Model, folder
         waiting = spark.read.parquet(f"{folder}/open/turn={turn}")
         model(waiting, turn).select("question_id", "content").write.parquet(f"{folder}/replies/turn={turn}")
         replies = spark.read.parquet(f"{folder}/replies/turn={turn}")
-        run_tools(tool_requests(replies), corpus, scored).write.parquet(f"{folder}/calls/turn={turn}")
+        run_tools(tool_requests(replies), corpus, scored, f"{folder}/found/turn={turn}").write.parquet(f"{folder}/calls/turn={turn}")
         calls = spark.read.parquet(f"{folder}/calls/turn={turn}")
         results = calls.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("place", "tool", "output"))).alias("results"))
         said = F.array(F.struct(F.lit("ai").alias("role"), "content"))
