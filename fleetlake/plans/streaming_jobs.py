@@ -19,7 +19,7 @@ from fleetlake.operators import approx, encode, log_audit, search, telemetry
 from fleetlake.plans import warehouse
 from fleetlake.plans.feed_jobs import distinct_feeds, land_feeds
 from fleetlake.session import run_folder, use_utc
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_table, stream_path
 from fleetlake.sources.topic_log import FileLog, table_log
 from fleetlake.streaming import ingest as ing
 from fleetlake.streaming import stateful
@@ -91,11 +91,8 @@ def research_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Questions read as a stream, searched against the fixed corpus, top five appended per batch."""
     use_utc(spark)
     folder = run_folder(spark, "research-stream")
-    questions = (
-        spark.readStream.schema(read_table(spark, sf_dir, "research_questions").schema)
-        .option("pathGlobFilter", "research_questions.parquet")
-        .parquet(sf_dir)
-    )
+    schema = read_table(spark, sf_dir, "research_questions").schema
+    questions = spark.readStream.schema(schema).parquet(stream_path(sf_dir, "research_questions"))
     ing.await_all([answer_stream(questions, read_table(spark, sf_dir, "corpus_docs"), folder, BOUNDED)])
     return spark.read.parquet(f"{folder}/results").select("question_id", "rank", "doc_id", "score")
 
