@@ -58,6 +58,7 @@ def layouts(tmp_path_factory):
         feed_jobs.catalog_crawl,
         feed_jobs.ingest_vehicle,
         streaming_jobs.warehouse_load,
+        streaming_jobs.device_state_upsert,
     ],
     ids=lambda job: job.__name__,
 )
