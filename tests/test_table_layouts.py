@@ -59,6 +59,7 @@ def layouts(tmp_path_factory):
         feed_jobs.ingest_vehicle,
         streaming_jobs.warehouse_load,
         streaming_jobs.device_state_upsert,
+        streaming_jobs.incident_current_status,
     ],
     ids=lambda job: job.__name__,
 )
