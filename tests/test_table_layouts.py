@@ -60,6 +60,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.warehouse_load,
         streaming_jobs.device_state_upsert,
         streaming_jobs.incident_current_status,
+        streaming_jobs.device_sessions,
     ],
     ids=lambda job: job.__name__,
 )
