@@ -61,6 +61,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.device_state_upsert,
         streaming_jobs.incident_current_status,
         streaming_jobs.device_sessions,
+        streaming_jobs.incident_window_counts,
     ],
     ids=lambda job: job.__name__,
 )
