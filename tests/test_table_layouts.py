@@ -62,6 +62,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.incident_current_status,
         streaming_jobs.device_sessions,
         streaming_jobs.incident_window_counts,
+        streaming_jobs.device_window_stats,
     ],
     ids=lambda job: job.__name__,
 )
