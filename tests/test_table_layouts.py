@@ -63,6 +63,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.device_sessions,
         streaming_jobs.incident_window_counts,
         streaming_jobs.device_window_stats,
+        streaming_jobs.reading_fan_out,
     ],
     ids=lambda job: job.__name__,
 )
