@@ -64,6 +64,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.incident_window_counts,
         streaming_jobs.device_window_stats,
         streaming_jobs.reading_fan_out,
+        streaming_jobs.republish_clean_feeds,
     ],
     ids=lambda job: job.__name__,
 )
