@@ -65,6 +65,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.device_window_stats,
         streaming_jobs.reading_fan_out,
         streaming_jobs.republish_clean_feeds,
+        streaming_jobs.speed_consistency_check,
     ],
     ids=lambda job: job.__name__,
 )
