@@ -66,6 +66,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.reading_fan_out,
         streaming_jobs.republish_clean_feeds,
         streaming_jobs.speed_consistency_check,
+        feed_jobs.sql_active_incidents,
     ],
     ids=lambda job: job.__name__,
 )
