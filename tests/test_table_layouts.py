@@ -67,6 +67,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.republish_clean_feeds,
         streaming_jobs.speed_consistency_check,
         feed_jobs.sql_active_incidents,
+        feed_jobs.sql_speed_by_weather,
     ],
     ids=lambda job: job.__name__,
 )
