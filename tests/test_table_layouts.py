@@ -68,6 +68,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.speed_consistency_check,
         feed_jobs.sql_active_incidents,
         feed_jobs.sql_speed_by_weather,
+        feed_jobs.sql_latest_position,
     ],
     ids=lambda job: job.__name__,
 )
