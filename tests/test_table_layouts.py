@@ -69,6 +69,7 @@ def layouts(tmp_path_factory):
         feed_jobs.sql_active_incidents,
         feed_jobs.sql_speed_by_weather,
         feed_jobs.sql_latest_position,
+        streaming_jobs.research_stream,
     ],
     ids=lambda job: job.__name__,
 )
