@@ -70,6 +70,7 @@ def layouts(tmp_path_factory):
         feed_jobs.sql_speed_by_weather,
         feed_jobs.sql_latest_position,
         streaming_jobs.research_stream,
+        feed_jobs.sql_vehicle_summary,
     ],
     ids=lambda job: job.__name__,
 )
