@@ -71,6 +71,7 @@ def layouts(tmp_path_factory):
         feed_jobs.sql_latest_position,
         streaming_jobs.research_stream,
         feed_jobs.sql_vehicle_summary,
+        feed_jobs.sql_weather_daily,
     ],
     ids=lambda job: job.__name__,
 )
