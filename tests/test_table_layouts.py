@@ -72,6 +72,7 @@ def layouts(tmp_path_factory):
         streaming_jobs.research_stream,
         feed_jobs.sql_vehicle_summary,
         feed_jobs.sql_weather_daily,
+        streaming_jobs.stream_dedup_by_id,
     ],
     ids=lambda job: job.__name__,
 )
