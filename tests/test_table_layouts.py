@@ -73,6 +73,7 @@ def layouts(tmp_path_factory):
         feed_jobs.sql_vehicle_summary,
         feed_jobs.sql_weather_daily,
         streaming_jobs.stream_dedup_by_id,
+        streaming_jobs.weather_window_stats,
     ],
     ids=lambda job: job.__name__,
 )
