@@ -11,18 +11,27 @@ of all terms that questions use once (``store_scores``) and search that table.
 Questions with the same terms are searched once.  Common terms never bring in
 documents of their own where these could not reach the best ``k`` (see
 ``best_documents``), so work follows the rarer terms and not questions times documents.
+Blocks of documents meet chunks of questions in one task each, which adds up scores in
+memory and passes on no more than each question's best documents.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlake.functions.text import nfc, terms
 
 K1 = 1.2
 B = 0.75
 DEFAULT_K = 5
+#: Postings in a block of documents, and terms in a chunk of questions, on average.
+BLOCK_POSTINGS = 2_000_000
+CHUNK_TERMS = 150_000
 
 
 def document_terms(corpus: DataFrame) -> DataFrame:
@@ -89,6 +98,44 @@ def store_scores(corpus: DataFrame, folder: str, needed_terms: DataFrame | None
     return spark.read.parquet(f"{folder}/scores")
 
 
+def _best_in_block(k: int, schema: pa.Schema) -> object:
+    def find(sets: pa.Table, postings: pa.Table) -> pa.Table:
+        """The ``k`` best of a block's documents for each set of terms, among those that hold a leading term."""
+        if not sets.num_rows or not postings.num_rows:
+            return schema.empty_table()
+        held = pa.concat_arrays(postings["held"].chunks)
+        entries = held.flatten()
+        ids, places = np.unique(entries.field("doc_id").to_numpy(zero_copy_only=False), return_inverse=True)
+        # Entries of a term follow each other by document; those of copies of a document count together.
+        keys = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy()) * len(ids) + places
+        order = np.argsort(keys, kind="stable")
+        keys, first = np.unique(keys[order], return_index=True)
+        scores = np.add.reduceat(entries.field("score").to_numpy()[order], first)
+        places = keys % len(ids)
+        bounds = np.searchsorted(keys, np.arange(len(held) + 1) * len(ids))
+        spans = {term: slice(*bounds[i : i + 2]) for i, term in enumerate(postings["term"].to_pylist())}
+        set_ids, found, sums = [], [], []
+        for set_id, leading, adding in zip(*(sets[c].to_pylist() for c in ("set_id", "leading", "adding")), strict=True):
+            lists = [spans[term] for term in leading if term in spans]
+            if not lists:
+                continue
+            docs, which = np.unique(np.concatenate([places[x] for x in lists]), return_inverse=True)
+            total = np.zeros(len(docs), np.int64)
+            np.add.at(total, which, np.concatenate([scores[x] for x in lists]))
+            for x in (spans[term] for term in adding if term in spans):
+                at = np.minimum(np.searchsorted(places[x], docs), x.stop - x.start - 1)
+                total += np.where(places[x][at] == docs, scores[x][at], 0)
+            best = np.lexsort((docs, -total))[:k]
+            set_ids += [set_id] * len(best)
+            found.append(docs[best])
+            sums.append(total[best])
+        if not found:
+            return schema.empty_table()
+        return pa.table([pa.array(set_ids), pa.array(ids[np.concatenate(found)]), pa.array(np.concatenate(sums))], names=schema.names).cast(schema)
+
+    return find
+
+
 def best_documents(wanted: DataFrame, scored: DataFrame, k: int) -> DataFrame:
     """set_id, doc_id, score of at least the ``k`` best documents for each set of terms (``set_id, term``).
 
@@ -97,33 +144,38 @@ def best_documents(wanted: DataFrame, scored: DataFrame, k: int) -> DataFrame:
     the best k by themselves, so these, the most common ones, only add to
     documents that another term has found.  No document of the best k is lost.
     """
+    needed = scored.join(wanted.select("term").distinct(), "term", "left_semi")
     by_score = Window.partitionBy("term").orderBy(F.col("tscore").desc())
-    first = (
-        scored.join(wanted.select("term").distinct(), "term", "left_semi")
-        .withColumn("place", F.row_number().over(by_score))
-        .where(F.col("place") <= k)
-    )
+    first = needed.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= k)
     bounds = first.groupBy("term").agg(
         F.max("tscore").alias("greatest"), F.max(F.when(F.col("place") == k, F.col("tscore"))).alias("kth")
     )
     in_set = Window.partitionBy("set_id")
-    ranked = wanted.join(bounds, "term").select(
-        "set_id",
-        "term",
-        F.sum("greatest").over(in_set.orderBy("greatest", "term")).alias("reach"),
-        F.coalesce(F.max("kth").over(in_set), F.lit(0)).alias("needed"),
+    leads = F.sum("greatest").over(in_set.orderBy("greatest", "term")) >= F.coalesce(F.max("kth").over(in_set), F.lit(0))
+    sets = wanted.join(bounds, "term").select("set_id", "term", leads.alias("leads")).groupBy("set_id").agg(
+        F.collect_list(F.when(F.col("leads"), F.col("term"))).alias("leading"),
+        F.collect_list(F.when(~F.col("leads"), F.col("term"))).alias("adding"),
+    )
+    n_blocks = scored.agg((F.count("*") / BLOCK_POSTINGS + 1).cast("long").alias("n_blocks"))
+    n_chunks = wanted.agg((F.count("*") / CHUNK_TERMS + 1).cast("long").alias("n_chunks"))
+    sizes = F.broadcast(n_blocks.crossJoin(n_chunks))  # one row
+    entry = F.struct("doc_id", (F.col("tscore") * 1_000_000).cast("long").alias("score"))
+    postings = (
+        needed.crossJoin(sizes)
+        .groupBy(F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"), "term", "n_chunks")
+        .agg(F.collect_list(entry).alias("held"))
+        .select(F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk"), "block", "term", "held")
     )
-    found = (
-        ranked.where(F.col("reach") >= F.col("needed")).join(scored, "term")
-        .groupBy("set_id", "doc_id").agg(F.sum("tscore").alias("tscore"))
+    asked = sets.crossJoin(sizes).select(
+        F.pmod(F.xxhash64("set_id"), "n_chunks").alias("chunk"),
+        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"), "set_id", "leading", "adding",
     )
-    added = (
-        found.select("set_id", "doc_id")
-        .join(ranked.where(F.col("reach") < F.col("needed")).select("set_id", "term"), "set_id")
-        .join(scored, ["term", "doc_id"])
-        .select("set_id", "doc_id", "tscore")
+    schema = T.StructType([T.StructField("set_id", wanted.schema["set_id"].dataType),
+                           T.StructField("doc_id", scored.schema["doc_id"].dataType), T.StructField("sum", T.LongType())])
+    best = asked.groupBy("chunk", "block").cogroup(postings.groupBy("chunk", "block")).applyInArrow(
+        _best_in_block(k, to_arrow_schema(schema)), schema
     )
-    return found.unionByName(added).groupBy("set_id", "doc_id").agg(F.sum("tscore").alias("score"))
+    return best.select("set_id", "doc_id", (F.col("sum") / F.lit(1e6)).alias("score"))
 
 
 def search(questions: DataFrame, corpus: DataFrame, k: int = DEFAULT_K, scored: DataFrame | None = None) -> DataFrame:
