@@ -12,7 +12,8 @@ Texts that share a band of components are compared by their full multisets: firs
 each member of a band with a few centres, which joins large groups of near copies.
 Members that this leaves in different classes meet again by their rarest shingles.
 Two texts can only reach the similarity if they share one of these, so no link is
-missed, and what a whole crowd has in common brings no pairs together.
+missed, and what a whole crowd has in common brings no pairs together.  Short parity
+marks bound how much two texts differ, so most pairs that fall short are never made.
 """
 
 from __future__ import annotations
@@ -41,11 +42,13 @@ CENTRES = 2
 DRAWS = 3
 #: Size of the table of shingle frequencies, as a power of two.
 FREQUENCY_BITS = 20
-_BLOCK_BYTES = 2 << 20
+#: Parity bits kept of each text's shingles, a multiple of 64.
+MARK_BITS = 512
+_BLOCK_BYTES = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH = "doc_id long, content_a long, content_b long, n_shingles long, bands array<long>"
 _COMPARED = "a long, b long, similarity double"
-_RARE = "doc_id long, class long, size int, at int, token long"
+_RARE = "doc_id long, class long, size int, at int, token long, marks array<long>"
 
 
 def shingles_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -184,6 +187,15 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
 
+def parity_marks(tokens: np.ndarray) -> np.ndarray:
+    """For each of MARK_BITS groups of tokens whether an odd number of them is there, packed into 64-bit numbers.
+
+    Marks of two sets differ in no more bits than there are tokens in one set only.
+    """
+    odd = np.bincount((tokens % np.uint64(MARK_BITS)).astype(np.int64), minlength=MARK_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << FREQUENCY_BITS, np.int64)
     for batch in batches:
@@ -201,9 +213,10 @@ def _rarest(frequencies, min_similarity: float) -> object:
         for batch in batches:
             found = [np.zeros(0, np.uint64)]
             sizes = np.zeros(len(batch), np.int32)
+            marks = np.zeros((len(batch), MARK_BITS // 64), np.int64)
             for k, shingles in enumerate(batch.column(2)):
                 tokens = _tokens(np.frombuffer(shingles.as_buffer(), np.uint32))
-                sizes[k] = len(tokens)
+                sizes[k], marks[k] = len(tokens), parity_marks(tokens)
                 order = np.lexsort((tokens, counts[_slots(tokens)]))
                 found.append(tokens[order[: int(len(tokens) * (1 - min_similarity) + 1e-6) + 1]])
             lengths = [len(x) for x in found[1:]]
@@ -216,8 +229,9 @@ def _rarest(frequencies, min_similarity: float) -> object:
                     pa.array(sizes[rows]),
                     pa.array(places, pa.int32()),
                     pa.array(np.concatenate(found).view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * marks.shape[1]), pa.array(marks[rows].ravel())),
                 ],
-                names=["doc_id", "class", "size", "at", "token"],
+                names=["doc_id", "class", "size", "at", "token", "marks"],
             )
 
     return find
@@ -229,7 +243,8 @@ def pairs_by_rarest(unsettled: DataFrame, min_similarity: float, folder: str) ->
     Tokens are put in one order for all texts, rare ones first.  At the first token that
     two texts share, what is left of each must hold their whole overlap.  In the smaller
     text that token is among an even shorter part of the rarest ones, so tokens are only
-    joined with those of such parts.  Any order gives the same similar pairs; frequencies
+    joined with those of such parts.  Pairs whose marks differ in more bits than similar
+    texts have different tokens are left out.  Any order gives the same similar pairs; frequencies
     that fall into one slot of the table are added up and cost comparisons only.
     """
     spark = unsettled.sparkSession
@@ -252,7 +267,7 @@ def pairs_by_rarest(unsettled: DataFrame, min_similarity: float, folder: str) ->
     in_short_part = F.col("size") - F.col("at") >= 2 * share * F.col("size") - 1e-6
     met = rarest.join(largest, "token").withColumn("short", in_short_part)
     left = met.where("class <> largest").select(
-        "token", F.explode(F.when(F.col("short"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("side"), "doc_id", "class", "size", "at"
+        "token", F.explode(F.when(F.col("short"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("side"), "doc_id", "class", "size", "at", "marks"
     )
     right = met.select(
         "token",
@@ -261,9 +276,12 @@ def pairs_by_rarest(unsettled: DataFrame, min_similarity: float, folder: str) ->
         F.col("class").alias("other_class"),
         F.col("size").alias("other_size"),
         F.col("at").alias("other_at"),
+        F.col("marks").alias("other_marks"),
     )
     left_over = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
-    may_reach = left_over >= share * (F.col("size") + F.col("other_size")) - 1e-6
+    both_sizes = F.col("size") + F.col("other_size")
+    differing = sum((F.bit_count(F.col("marks")[k].bitwiseXOR(F.col("other_marks")[k])) for k in range(MARK_BITS // 64)), F.lit(0))
+    may_reach = (left_over >= share * both_sizes - 1e-6) & (differing <= (1 - 2 * share) * both_sizes + 1e-6)
     return (
         left.join(right, ["token", "side"])
         .where((F.col("class") != F.col("other_class")) & may_reach)

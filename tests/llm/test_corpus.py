@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.decontaminate import benchmark_overlaps
 from fleetlake.llm.fingerprints import fingerprint_documents
 from fleetlake.llm.line_templates import drop_recurring_lines
-from fleetlake.llm.near_duplicates import bag_signatures, near_duplicate_classes
+from fleetlake.llm.near_duplicates import bag_signatures, multiset_similarity, near_duplicate_classes, pairs_by_rarest
 from fleetlake.llm.repeated_bytes import remove_repeated_bytes
 from fleetlake.llm.toxicity import fit_grades, grade_texts, harmless_texts
 from fleetlake.llm.warc import read_chunks, read_payloads, write_archive
@@ -52,6 +52,23 @@ def test_repeated_bytes_match_brute_force(spark):
         assert got == want
 
 
+def test_texts_that_differ_too_much_are_no_pairs(spark, tmp_path):
+    """Variants of one text share rare shingles, yet only the close ones are worth a comparison."""
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 1 << 32, 150, np.uint32)
+    sets = []
+    for k in range(60):
+        changed = common.copy()
+        n = 6 if k < 10 else 14
+        changed[rng.choice(150, n, replace=False)] = rng.integers(0, 1 << 32, n, np.uint32)
+        sets.append(np.sort(changed))
+    rows = [(k, k, x.tobytes()) for k, x in enumerate(sets)]
+    found = pairs_by_rarest(spark.createDataFrame(rows, "doc_id long, class long, shingles binary"), 0.8, str(tmp_path)).collect()
+    alike = {(a, b) for a in range(60) for b in range(a + 1, 60) if multiset_similarity(sets[a], sets[b]) >= 0.8}
+    assert len(alike) >= 45 and alike <= {tuple(pair) for pair in found}
+    assert len(found) < 300
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     ids = mix(np.arange(80, dtype=np.uint64))
