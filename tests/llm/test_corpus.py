@@ -7,13 +7,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetlake.llm.decontaminate import benchmark_overlaps
 from fleetlake.llm.fingerprints import fingerprint_documents
 from fleetlake.llm.line_templates import drop_recurring_lines
 from fleetlake.llm.near_duplicates import bag_signatures, multiset_similarity, near_duplicate_classes, pairs_by_rarest
-from fleetlake.llm.repeated_bytes import remove_repeated_bytes
+from fleetlake.llm.repeated_bytes import _anchors, _candidates, _shared_anchors, remove_repeated_bytes
 from fleetlake.llm.toxicity import fit_grades, grade_texts, harmless_texts
 from fleetlake.llm.warc import read_chunks, read_payloads, write_archive
 from fleetlake.llm.words import mix
@@ -52,6 +53,14 @@ def test_repeated_bytes_match_brute_force(spark):
         assert got == want
 
 
+def test_stretches_that_never_differ_travel_without_text():
+    text = words(random.Random(4), 60)
+    sent = pa.Table.from_batches(_anchors(1)([pa.record_batch({"block": [0, 0], "text": [text, text]})]))
+    found = _candidates(1)(pa.table({"doc_id": [1, 2], "text": [text, text]}), _shared_anchors(256)(sent))
+    assert len(found["contents"][0].as_py()) > 8
+    assert found["text"].to_pylist() == [b""]
+
+
 def test_texts_that_differ_too_much_are_no_pairs(spark, tmp_path):
     """Variants of one text share rare shingles, yet only the close ones are worth a comparison."""
     rng = np.random.default_rng(3)
