@@ -133,6 +133,9 @@ def _common(contents: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _anchors(n_buckets: int) -> object:
+    # Short numbers sort much faster; there are fewer blocks than buckets.
+    small = np.min_scalar_type(n_buckets)
+
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
@@ -140,7 +143,7 @@ def _anchors(n_buckets: int) -> object:
                 found = stretches_of(block.data, block.offsets, *_sums(block.data))
                 short = _short(found.anchors, n_buckets)
                 of_block = np.asarray(batch.column(0))[block.first : block.last][found.rows]
-                order = np.lexsort((found.rows, of_block, short))
+                order = np.lexsort((of_block.astype(small), short))
                 short, of_block, rows, contents = short[order], of_block[order], found.rows[order], found.contents[order]
                 new = np.ones(len(rows), bool)
                 new[1:] = (short[1:] != short[:-1]) | (of_block[1:] != of_block[:-1])
@@ -149,7 +152,7 @@ def _anchors(n_buckets: int) -> object:
                 copies = 1 + (rows[first] != rows[np.append(first, len(rows))[1:] - 1])
                 held.append(tuple(np.repeat(x, copies) for x in (short[first], of_block[first], _common(contents, first))))
             short, blocks, contents = (np.concatenate(x) for x in zip(*held, strict=True))
-            order = np.argsort(short, kind="stable")
+            order = np.argsort((short >> _LOW).astype(small), kind="stable")
             short, blocks, contents = short[order], blocks[order], contents[order]
             bounds, buckets = _split_rows((short >> _LOW).astype(np.int64))
             low, blocks = short.astype(np.uint32), blocks.astype(np.uint32)
@@ -234,7 +237,7 @@ def _candidates(n_buckets: int) -> object:
         found = Stretches(*(np.concatenate(x) for x in zip(*parts, strict=True)))
         kind = np.concatenate([kind[whole], np.full(len(parts[1].rows), _APART, np.uint8)])
         # Equal stretches of the block go once, with its smallest and largest document that holds them.
-        order = np.lexsort((found.contents, found.anchors, (found.anchors >> _LOW) % np.uint64(n_buckets)))
+        order = np.lexsort((found.contents, ((found.anchors >> _LOW) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))))
         found, kind = Stretches(*(x[order] for x in found)), kind[order]
         first, _ = _split_rows(found.contents)
         first = first[:-1]
