@@ -133,19 +133,22 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select("doc_id", "tokens").mapInArrow(_decoder(shared), "doc_id long, text string")
 
 
-def with_decoded_hashes(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Rows of ``encode_texts`` with ``text_sha256`` of what their tokens decode to, to compare with the source texts."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+def encode_with_hashes(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Rows of ``encode_texts`` with ``text_sha256`` of what their tokens decode to, to compare with the source texts.
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    One pass does both, so a task holds one Python worker and one vocabulary.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    encode = _encoder(shared)
+
+    def encode_and_decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encode(batches):
             hashes = [hashlib.sha256(text).hexdigest() for text in _texts_of(batch.column(2), shared.value)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hashes, pa.string())], names=[*batch.schema.names, "text_sha256"])
 
-    return encoded.mapInArrow(decode, f"{_ENCODED}, text_sha256 string")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_and_decode, f"{_ENCODED}, text_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, data: str) -> DataFrame:
     """Token ids of every document, ready to be packed into training batches, and the hash of the text they give back."""
-    vocabulary = load_vocabulary(default_model())
-    return with_decoded_hashes(encode_texts(read_table(spark, data, "documents"), vocabulary), vocabulary)
+    return encode_with_hashes(read_table(spark, data, "documents"), load_vocabulary(default_model()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.llm.licences import evaluate, scan_licences, to_postfix
-from fleetlake.llm.piece_encoding import decode_tokens, encode_texts
+from fleetlake.llm.piece_encoding import decode_tokens, encode_texts, encode_with_hashes
 from fleetlake.llm.pieces import make_vocabulary
 from fleetlake.llm.suffix_array import suffix_array
 from fleetlake.llm.token_counts import count_tokens
@@ -56,6 +57,12 @@ def test_encoding_is_the_best_one_and_decodes_exactly(spark):
             assert sum(scores.get(t, vocabulary.byte_score) for t in rows[k].tokens) == pytest.approx(best)
 
 
+def test_tokens_are_decoded_again_in_the_pass_that_encodes(spark):
+    checked = encode_with_hashes(odd_documents(spark), small_vocabulary())
+    assert {r.doc_id: r.text_sha256 for r in checked.collect()} == {k: hashlib.sha256((t or "").encode()).hexdigest() for k, t in enumerate(ODD)}
+    assert checked._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1  # each holds Python workers of its own
+
+
 def test_licence_places_match_a_plain_scan(spark):
     texts = ODD + ["The MIT-License, mit license; General\nPublic  License", "xmit license", "SPDX-License-Identifier: (MIT OR GPL-2.0-only)\nrest"]
     rows = {r.doc_id: r for r in scan_licences(odd_documents(spark, texts)).collect()}
