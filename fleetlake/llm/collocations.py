@@ -31,6 +31,8 @@ PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 
 _BLOCK_BYTES = 1 << 22
+#: Phrases are counted in parts that each hold about as many as this number of blocks.
+_BLOCKS_PER_PART = 2
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_BREAK, _IS_WORD = np.zeros(256, bool), np.ones(256, bool)
 _IS_BREAK[[*_BREAKS]] = True
@@ -152,12 +154,40 @@ def _extended(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield places[adjacent], turned(heads) ^ phrases[adjacent + 1], heads
 
 
-def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, longer, heads in _extended(batch):
-            phrases, first, counts = np.unique(longer, return_index=True, return_counts=True)
-            columns = [phrases.view(np.int64), heads[first].view(np.int64), counts]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["phrase", "head", "n"])
+def _phrase_counts(parts: int) -> object:
+    """Counts of the longer phrases of each block, packed by equal ranges of their hashes."""
+    limits = np.array([k * (1 << 64) // parts for k in range(1, parts)], np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, longer, heads in _extended(batch):
+                phrases, first, counts = np.unique(longer, return_index=True, return_counts=True)
+                bounds = np.concatenate([[0], np.searchsorted(phrases, limits), [len(phrases)]])
+                heads = heads[first]
+                # Equal heads next to each other take little room when compressed.
+                order = np.lexsort((heads, np.repeat(np.arange(parts), np.diff(bounds))))
+                columns = [pa.array(np.arange(parts))]
+                for values in (phrases[order], heads[order], counts[order]):
+                    offsets = (bounds * values.itemsize).astype(np.int32)
+                    columns.append(pa.Array.from_buffers(pa.binary(), parts, [None, pa.py_buffer(offsets), pa.py_buffer(values)]))
+                packed = pa.RecordBatch.from_arrays(columns, ["part", "phrases", "heads", "counts"])
+                yield packed.filter(pa.array(np.diff(bounds) > 0))
+
+    return count
+
+
+def _frequent_sums(least: int) -> object:
+    """Adds up the counts of one range of hashes and keeps the phrases that occur often enough."""
+
+    def add(packed: pa.Table) -> pa.Table:
+        phrases, heads, counts = (np.frombuffer(b"".join(packed.column(x).to_pylist()), np.int64) for x in ("phrases", "heads", "counts"))
+        order = np.argsort(phrases)
+        first = np.flatnonzero(np.diff(phrases[order], prepend=~phrases[order[:1]]))
+        sums = np.add.reduceat(counts[order], first)
+        kept = order[first[sums >= least]]
+        return pa.table({"phrase": phrases[kept], "head": heads[kept], "a": sums[sums >= least]})
+
+    return add
 
 
 def _frequent_places(frequent: Broadcast) -> object:
@@ -196,9 +226,10 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
     single = words.where("words is not null").join(totals, "lang").withColumns({"firsts": F.array("a"), "lasts": F.array("a")})
     tables = [stored(single, "phrases-1")]
     places = stored(texts.mapInArrow(_frequent_words(hash_bitmap(tables[0], "phrase")), _PLACES), "places-1")
+    parts = places.count() // _BLOCKS_PER_PART + 1
     for size in range(2, longest + 1):
-        counts = places.mapInArrow(_phrase_counts, "phrase long, head long, n long").groupBy("phrase", "head").agg(F.sum("n").alias("a"))
-        frequent = stored(counts.where(F.col("a") >= least), f"frequent-{size}")
+        counts = places.mapInArrow(_phrase_counts(parts), "part long, phrases binary, heads binary, counts binary")
+        frequent = stored(counts.groupBy("part").applyInArrow(_frequent_sums(least), "phrase long, head long, a long"), f"frequent-{size}")
         if size < longest:
             places = stored(places.mapInArrow(_frequent_places(hash_bitmap(frequent, "phrase")), _PLACES), f"places-{size}")
         heads = tables[-1].select(

@@ -7,9 +7,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fleetlake.llm.collocations import collocations
+from fleetlake.llm.collocations import _frequent_sums, _packed_places, _phrase_counts, collocations
 from fleetlake.llm.words import turned
 
 
@@ -49,6 +50,19 @@ def test_phrases_match_brute_force(spark):
         assert sorted(tuple(r) for r in collocations(table, least=least, top=top).collect()) == brute_force([r[:2] for r in rows], least, top)
 
 
+def test_counts_of_a_block_travel_in_one_row_for_each_part():
+    words = np.random.default_rng(2).integers(0, 1 << 63, 20).astype(np.uint64) * np.uint64(2)
+    text = words[np.random.default_rng(3).integers(0, 20, 3000)]
+    block = pa.RecordBatch.from_arrays(_packed_places(np.arange(3000), text), ["places", "codes", "phrases"])
+    packed = pa.Table.from_batches(_phrase_counts(4)([block, block]))
+    assert packed.num_rows == 8
+    parts = packed.column("part").to_numpy()
+    found = [r for k in range(4) for r in _frequent_sums(12)(packed.filter(pa.array(parts == k))).to_pylist()]
+    pairs = Counter(zip(text[:-1].tolist(), text[1:].tolist(), strict=True))
+    assert sorted(r["a"] for r in found) == sorted(2 * n for n in pairs.values() if 2 * n >= 12)
+    assert {r["head"] % (1 << 64) for r in found} <= set(words.tolist())
+
+
 def test_tables_without_frequent_phrases_give_no_rows(spark):
     table = spark.createDataFrame([("two words", "en")], "text string, lang string")
     assert collocations(table).isEmpty()
