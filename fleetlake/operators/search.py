@@ -30,8 +30,9 @@ K1 = 1.2
 B = 0.75
 DEFAULT_K = 5
 #: Postings in a block of documents, and terms in a chunk of questions, on average.
+#: Every chunk gets a copy of all blocks, so chunks are as large as a task's memory allows.
 BLOCK_POSTINGS = 2_000_000
-CHUNK_TERMS = 150_000
+CHUNK_TERMS = 500_000
 
 
 def document_terms(corpus: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
+
 from fleetlake.operators import search
 
 
@@ -30,3 +32,17 @@ def test_only_the_best_documents_of_each_block_go_on(spark, monkeypatch):
             found[r.set_id].append((-r.score, r.doc_id))
         assert max(map(len, found.values())) <= 3 * n_blocks
         assert {s: sorted(found[s])[:3] for s in sets} == expected
+
+
+def test_postings_are_sent_once_to_many_questions(spark, monkeypatch):
+    def count_postings(k, schema):
+        def find(sets, postings):
+            return pa.table([[0], [0], [postings.num_rows]], names=schema.names).cast(schema)
+
+        return find
+
+    monkeypatch.setattr(search, "_best_in_block", count_postings)
+    wanted = spark.range(300_000).selectExpr("id div 5 AS set_id", "concat('t', id % 5) AS term")
+    scored = spark.range(20).selectExpr("concat('t', id % 5) AS term", "id AS doc_id", "CAST(1 AS decimal(24,6)) AS tscore")
+    sent = sum(r.score * 1e6 for r in search.best_documents(wanted, scored, 3).collect())
+    assert round(sent) == 5
